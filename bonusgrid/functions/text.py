@@ -44,7 +44,7 @@ def unquote(field: Column) -> Column:
 
 def is_missing(token: Column) -> Column:
     """True for a null or a missing-value token."""
-    return token.isNull() | F.array_contains(F.array(*[F.lit(t) for t in MISSING_TOKENS]), token)
+    return token.isNull() | token.isin(MISSING_TOKENS)
 
 
 def parse_whole(token: Column) -> Column:

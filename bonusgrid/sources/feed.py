@@ -2,7 +2,7 @@
 
 A member's header decides, by name and never by position, which field of a
 line supplies each canonical column. Lines are split on ``;`` outside double
-quotes with a single regular expression (JVM-side), then the bound fields are
+quotes (JVM-side), then the bound fields are
 unquoted and typed. A line is malformed when its field count differs from its
 header's or a numeric cell is not a number; one malformed line rejects its
 whole member.
@@ -43,9 +43,9 @@ WHOLE_FIELDS = ["consumption", "households", "rank"]
 DECIMAL_FIELDS = ["priceSumNet", "basicRate", "kwhSum", "NCbonus", "Ibonus", "kwhRate"]
 TEXT_FIELDS = ["zip", "city", "provider", "tariffName", "date"]
 
-# One field of a line: plain characters, or a quoted run that may hold ';'
-# (an unterminated quote runs to the end of the line).
-_FIELD_REGEX = ';((?:[^;"]|"[^"]*"?)*)'
+# Stands in for a separator inside quotes while a quoted line is split; the
+# feed is Windows-1252 text, which never holds U+0000.
+_SHIELD = "\u0000"
 
 
 def _with_basis(template: str, basis: Column) -> Column:
@@ -82,8 +82,20 @@ def member_header_binding(feed_files: DataFrame) -> DataFrame:
 
 
 def split_line(text: Column) -> Column:
-    """Fields of a line, split on ``;`` outside double quotes, quotes kept."""
-    return F.regexp_extract_all(F.concat(F.lit(";"), text), F.lit(_FIELD_REGEX), 1)
+    """Fields of a line, split on ``;`` outside double quotes, quotes kept.
+
+    Quote state toggles at every ``"``, so the pieces between an odd and the
+    next even quote are inside quotes: their separators are shielded before
+    the split and restored after it (an unterminated quote runs to the end).
+    Lines without a quote, nearly all of them, take a plain split.
+    """
+    pieces = F.split(text, '"', -1)
+    shielded = F.array_join(
+        F.transform(pieces, lambda p, i: F.when(i % 2 == 1, F.replace(p, F.lit(";"), F.lit(_SHIELD))).otherwise(p)),
+        '"',
+    )
+    quoted = F.transform(F.split(shielded, ";", -1), lambda f: F.replace(f, F.lit(_SHIELD), F.lit(";")))
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ";", -1))
 
 
 def classified_lines(feed_lines: DataFrame, binding: DataFrame) -> DataFrame:
@@ -98,10 +110,13 @@ def classified_lines(feed_lines: DataFrame, binding: DataFrame) -> DataFrame:
         "file_id", "positions", "header_width"
     )
     lines = feed_lines.join(checked_broadcast(readable), "file_id")
-    # The 14 bound fields, unquoted, computed once as an array.
-    tokens = F.transform(
-        F.col("positions"), lambda p: T.unquote(F.try_element_at(F.col("__fields"), p.cast("int")))
-    )
+    # The 14 bound fields, unquoted, computed once as an array; a missing
+    # token (empty, NA, ...) is already null here.
+    def bound(p: Column) -> Column:
+        token = T.unquote(F.try_element_at(F.col("__fields"), p.cast("int")))
+        return F.when(~T.is_missing(token), token)
+
+    tokens = F.transform(F.col("positions"), bound)
     tokenized = lines.select(
         "file_id", "line_no", "text", "header_width", "positions", split_line(F.col("text")).alias("__fields")
     ).select(
@@ -115,22 +130,36 @@ def classified_lines(feed_lines: DataFrame, binding: DataFrame) -> DataFrame:
     def tok(name: str) -> Column:
         return F.col("__toks")[index[name]]
 
-    bad_integer = F.exists(F.array(*[tok(n) for n in WHOLE_FIELDS]), T.bad_whole)
-    bad_number = F.exists(F.array(*[tok(n) for n in DECIMAL_FIELDS]), T.bad_decimal)
+    # Per-field verdict in one pass over the token array, so a filter that
+    # Catalyst rewrites onto the raw expression still evaluates it once:
+    # 2 = bad whole number, 3 = bad decimal, 9 = fine.
+    kinds = F.array(*[
+        F.lit("w" if n in WHOLE_FIELDS else "d" if n in DECIMAL_FIELDS else "t") for n, _ in CANONICAL_FIELDS
+    ])
+    verdict = F.array_min(F.zip_with(
+        F.col("__toks"), kinds,
+        lambda t, k: F.when((k == "w") & (t.isNull() | ~t.rlike(T.WHOLE_NUMBER) | t.try_cast("bigint").isNull()), F.lit(2))
+        .when((k == "d") & t.isNotNull() & ~t.rlike(T.DECIMAL_COMMA_NUMBER), F.lit(3))
+        .otherwise(F.lit(9)),
+    ))
     reason = (
         F.when(F.col("blank"), F.lit(None).cast("string"))
         .when(F.col("__bad_count"), F.lit("field_count"))
-        .when(bad_integer, F.lit("bad_integer"))
-        .when(bad_number, F.lit("bad_number"))
+        .when(verdict == 2, F.lit("bad_integer"))
+        .when(verdict == 3, F.lit("bad_number"))
     )
     typed = {}
     for n in WHOLE_FIELDS:
-        typed[n] = T.parse_whole(tok(n))
+        typed[n] = F.when(tok(n).rlike(T.WHOLE_NUMBER), tok(n).try_cast("bigint"))
     for n in DECIMAL_FIELDS:
-        typed[n] = T.parse_decimal_comma(tok(n))
+        typed[n] = F.when(tok(n).rlike(T.DECIMAL_COMMA_NUMBER), F.replace(tok(n), F.lit(","), F.lit(".")).try_cast("double"))
     for n in TEXT_FIELDS:
-        typed[n] = F.when(~T.is_missing(tok(n)), tok(n))
-    return tokenized.select(
-        "file_id", "line_no", "text", "blank", reason.alias("reason"),
+        typed[n] = tok(n)
+    # The parsed fields leave through a one-row generator: Catalyst cannot
+    # push a filter on them below it, so the split and the token array are
+    # computed once per line instead of once per reference.
+    parsed = F.struct(
+        F.col("blank").alias("blank"), reason.alias("reason"),
         *[typed[n].alias(n) for n, _ in CANONICAL_FIELDS],
     )
+    return tokenized.select("file_id", "line_no", "text", F.inline(F.array(parsed)))
