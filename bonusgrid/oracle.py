@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+
+Each statement reads the input tables as views named after them. The tests
+compare the Spark queries with these statements on the test tables.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

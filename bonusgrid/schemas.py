@@ -109,3 +109,8 @@ RESULT_COLUMNS = [f.name for f in BONUS_RESULTS.fields]
 BUNDLES = _schema(
     ("bonuscampaign_id", L), ("path", S), ("members", ArrayType(S)), ("rows", L), ("size_bytes", L),
 )
+
+# Stored forms: the version columns a store keeps beside the data.
+SNAPSHOT_STORED = StructType(list(SNAPSHOT.fields) + [StructField("delivery_id", L, True)])
+QUARANTINE_STORED = StructType(list(REJECTS.fields) + [StructField("delivery_id", L, True)])
+FAILURES_STORED = _schema(("bonuscalculation1_id", L), ("as_of", DT), ("reason", S), ("run", L))
