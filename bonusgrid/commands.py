@@ -36,7 +36,8 @@ def _date(value) -> dt.date:
 def single_run(tables: Tables, calculation_id: int, as_of, own_provider: str, margin_rule: str = "coded",
                market: M.Market | None = None) -> Calculation:
     runs = C.runs_for(tables, [_date(as_of)], [calculation_id])
-    return Calculation(tables, market or M.derived_market(tables), runs, own_provider, margin_rule)
+    market = market or M.derived_market(tables, M.run_scope(runs))
+    return Calculation(tables, market, runs, own_provider, margin_rule)
 
 
 def check_run(calc: Calculation) -> None:
@@ -156,7 +157,8 @@ def internal_cost_pick(spark: SparkSession, tables_dir: str, bonuscalculation1_i
 def snapshot_select(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = load_tables(spark, tables_dir)
     runs = C.runs_for(t, [_date(as_of)])
-    return C.snapshot_choice(M.derived_market(t).available, runs).select("feed", "snapshot_date")
+    market = M.derived_market(t, M.run_scope(runs))
+    return C.snapshot_choice(market.available, runs).select("feed", "snapshot_date")
 
 
 # Calculation steps ----------------------------------------------------------
@@ -279,7 +281,7 @@ def uncovered_places(spark: SparkSession, tables_dir: str, bonuscalculation1_id:
 def calculation_preflight(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = load_tables(spark, tables_dir)
     runs = C.runs_for(t, [_date(as_of)])
-    return Q.calculation_preflight(Calculation(t, M.derived_market(t), runs))
+    return Q.calculation_preflight(Calculation(t, M.derived_market(t, M.run_scope(runs)), runs))
 
 
 def rule_band_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

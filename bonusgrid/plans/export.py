@@ -58,13 +58,13 @@ def latest_results(history: DataFrame, bonuscampaign_id: int | None = None) -> D
     if bonuscampaign_id is not None:
         history = history.where(F.col("bonuscampaign_id") == F.lit(bonuscampaign_id))
     newest = checked_broadcast(latest_dates(history, ["bonuscampaign_id"]))
-    return history.join(newest, ["bonuscampaign_id", "date_calculated"], "left_semi")
+    return history.join(newest, ["bonuscampaign_id", "date_calculated"], "left_semi").select(*history.columns)
 
 
 def latest_results_per_calculation(history: DataFrame) -> DataFrame:
     """Rows of each calculation's own newest date."""
     newest = checked_broadcast(latest_dates(history, ["bonuscalculation1_id"]))
-    return history.join(newest, ["bonuscalculation1_id", "date_calculated"], "left_semi")
+    return history.join(newest, ["bonuscalculation1_id", "date_calculated"], "left_semi").select(*history.columns)
 
 
 def latest_calculation_date(history: DataFrame) -> DataFrame:

@@ -60,6 +60,9 @@ class Ingest:
     """The ingest plan over one set of feed tables, built lazily step by step."""
 
     tables: Tables
+    # Optional (feed, snapshot_date) pairs to ingest; members of other
+    # snapshots are dropped before any line is read.
+    scope: DataFrame | None = None
 
     @cached_property
     def feed_files(self) -> DataFrame:
@@ -79,6 +82,9 @@ class Ingest:
         current = self.deliveries.where(~F.col("superseded")).select(
             "delivery_id", "snapshot_date", FF.feed_name(F.col("archive")).alias("feed")
         )
+        if self.scope is not None:
+            current = current.join(checked_broadcast(self.scope.select("feed", "snapshot_date").distinct()),
+                                   ["feed", "snapshot_date"], "left_semi")
         return self.binding.where("is_data").join(checked_broadcast(current), "delivery_id").select(
             "file_id", "member", "archive", "feed", "snapshot_date", "delivery_id", "positions", "missing",
             "header_width",

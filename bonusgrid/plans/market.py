@@ -11,9 +11,10 @@ from bonusgrid.operators.joins import checked_broadcast, join_null_safe
 from bonusgrid.sources.tables import Tables
 
 
-def derived_market(tables: Tables) -> Market:
-    """Snapshots computed from the feed tables on the fly (no store needed)."""
-    ing = Ingest(tables)
+def derived_market(tables: Tables, scope: DataFrame | None = None) -> Market:
+    """Snapshots computed from the feed tables on the fly (no store needed),
+    optionally only those of the (feed, snapshot_date) pairs in ``scope``."""
+    ing = Ingest(tables, scope)
     available = ing.accepted_lines.select("feed", "snapshot_date").distinct()
     return Market(snapshots=ing.snapshots, available=available)
 
@@ -99,6 +100,13 @@ def market_price_changes(snapshots: DataFrame, feed: str, from_date, to_date) ->
     )
 
 
+def run_scope(runs: DataFrame) -> DataFrame:
+    """The (feed, snapshot_date) pairs runs can read: their date and the day before."""
+    return runs.select("feed", F.col("as_of").alias("snapshot_date")).unionByName(
+        runs.select("feed", F.date_sub("as_of", 1).alias("snapshot_date"))
+    ).distinct()
+
+
 def snapshot_dates(snapshots_available: DataFrame, feed: str) -> DataFrame:
     return snapshots_available.where(F.col("feed") == feed).agg(
         F.min("snapshot_date").alias("first"), F.max("snapshot_date").alias("last")

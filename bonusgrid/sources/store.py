@@ -124,7 +124,7 @@ def replace_slices(history: DataFrame, new_rows: DataFrame, slices: DataFrame, s
     """``history`` with every slice listed in ``slices`` replaced by ``new_rows``
     (a listed slice without new rows ends up empty); other rows stay as they are."""
     keys = list(slice_columns)
-    kept = history.join(checked_broadcast(slices.select(*keys).distinct()), keys, "left_anti")
+    kept = history.join(checked_broadcast(slices.select(*keys).distinct()), keys, "left_anti").select(*history.columns)
     return kept.unionByName(new_rows.select(*history.columns))
 
 
