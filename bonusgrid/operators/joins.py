@@ -12,9 +12,11 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 def estimated_size(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan, in bytes; computing it runs no job."""
+    """Catalyst's size estimate of a plan, in bytes, from the analyzed plan's
+    statistics (file sizes propagated upward, no filter selectivity): an upper
+    bound that runs no job and no optimizer pass."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(df._jdf.queryExecution().analyzed().stats().sizeInBytes().toString())
     except Exception:
         return 1 << 62
 
