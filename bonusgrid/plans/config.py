@@ -140,3 +140,60 @@ def snapshot_choice(available: DataFrame, runs: DataFrame) -> DataFrame:
         .join(prev, (F.col("feed") == F.col("__f2")) & (F.col("__prev") == F.date_sub(F.col("as_of"), 1)), "left")
     )
     return chosen.select("feed", "as_of", F.coalesce("__same", "__prev").alias("snapshot_date"))
+
+
+# Reference SQL (DuckDB) for the default lookups: calculation 5003 on 2026-11-03.
+# Doubles pass through a NaN-to-NULL guard, as the loaders do.
+AREA_LOOKUP_SQL = """
+SELECT p.zip, p.city, p.area_collection, p.area_type
+FROM area_places p JOIN area_collections c ON p.area_collection = c.area_collection
+WHERE c.type = 'Strom' AND c.available_bonus_from <= DATE '2026-11-03' AND DATE '2026-11-03' <= c.available_bonus_until
+"""
+
+RULE_LOOKUP_SQL = """
+SELECT DISTINCT r.consumption_from, r.consumption_until, c.handle_area_types_diff, r.area_type,
+  CASE WHEN isnan(r.abssteps) THEN NULL ELSE r.abssteps END AS abssteps,
+  CASE WHEN isnan(r.max_bonus_sum_percentage) THEN NULL ELSE r.max_bonus_sum_percentage END AS max_bonus_sum_percentage,
+  CASE WHEN isnan(r.max_bonus_sum_abs) THEN NULL ELSE r.max_bonus_sum_abs END AS max_bonus_sum_abs,
+  CASE WHEN isnan(r.max_bonus_nc_abs) THEN NULL ELSE r.max_bonus_nc_abs END AS max_bonus_nc_abs,
+  CASE WHEN isnan(r.max_bonus_nc_percentage) THEN NULL ELSE r.max_bonus_nc_percentage END AS max_bonus_nc_percentage,
+  CASE WHEN isnan(r.min_bonus_ib_abs) THEN NULL ELSE r.min_bonus_ib_abs END AS min_bonus_ib_abs,
+  CASE WHEN isnan(r.max_bonus_ib_abs) THEN NULL ELSE r.max_bonus_ib_abs END AS max_bonus_ib_abs,
+  r.lowest_rank, r.highest_rank,
+  CASE WHEN isnan(r.maxamortisation) THEN NULL ELSE r.maxamortisation END AS maxamortisation
+FROM market_rules r JOIN calculations c ON r.bonuscalculation1_id = c.bonuscalculation1_id
+WHERE r.bonuscalculation1_id = 5003
+"""
+
+TARIFF_LOOKUP_SQL = """
+SELECT t.pid, t.area_collection,
+  CASE WHEN isnan(t.basicrate) THEN NULL ELSE t.basicrate END AS basicrate,
+  CASE WHEN isnan(t.basicrate_margin) THEN NULL ELSE t.basicrate_margin END AS basicrate_margin,
+  CASE WHEN isnan(t.kwhrate) THEN NULL ELSE t.kwhrate END AS kwhrate,
+  CASE WHEN isnan(t.kwhrate_margin) THEN NULL ELSE t.kwhrate_margin END AS kwhrate_margin,
+  t.consumption_from, t.consumption_until
+FROM tariffs t JOIN calculations c ON c.product_ext_name = t.tariff_name
+WHERE c.bonuscalculation1_id = 5003
+  AND t.type = CASE WHEN c.marketdata_ending LIKE 'Strom%' THEN 'Strom' ELSE 'Gas' END
+  AND t.available_bonus_from <= DATE '2026-11-03' AND DATE '2026-11-03' <= t.available_bonus_until
+"""
+
+PROVISION_LOOKUP_SQL = """
+SELECT p.consumption_from, p.consumption_until,
+  CASE WHEN isnan(p.costmodelprovision_oneoff) THEN NULL ELSE p.costmodelprovision_oneoff END AS costmodelprovision_oneoff,
+  CASE WHEN isnan(p.costmodelprovision_pa) THEN NULL ELSE p.costmodelprovision_pa END AS costmodelprovision_pa
+FROM cost_provision p JOIN calculations c ON p.costmodelprovision_name = c.costmodelprovision_name
+WHERE c.bonuscalculation1_id = 5003
+  AND p.costmodelprovision_bonus_validfrom <= DATE '2026-11-03' AND DATE '2026-11-03' <= p.costmodelprovision_bonus_validuntil
+"""
+
+INTERNAL_COST_PICK_SQL = """
+SELECT oneoff AS costmodelinternal_oneoff, pa AS costmodelinternal_pa FROM (
+  SELECT i.costmodelinternal_bonus_validfrom AS vf,
+    CASE WHEN isnan(i.costmodelinternal_oneoff) THEN NULL ELSE i.costmodelinternal_oneoff END AS oneoff,
+    CASE WHEN isnan(i.costmodelinternal_pa) THEN NULL ELSE i.costmodelinternal_pa END AS pa
+  FROM cost_internal i JOIN calculations c ON i.costmodelinternal_name = c.costmodelinternal_name
+  WHERE c.bonuscalculation1_id = 5003
+    AND i.costmodelinternal_bonus_validfrom <= DATE '2026-11-03' AND DATE '2026-11-03' <= i.costmodelinternal_bonus_validuntil
+) ORDER BY vf DESC, oneoff ASC NULLS LAST, pa ASC NULLS LAST LIMIT 1
+"""

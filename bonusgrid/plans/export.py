@@ -308,3 +308,36 @@ def delivery_manifest(bundles: DataFrame, campaigns: DataFrame, recipients: Data
         F.concat(F.lit("Bonusexport '"), F.col("exportdefinitions_name"), F.lit("' ist fertig gestellt")).alias("subject"),
         (F.col("size_bytes") < F.lit(ATTACHMENT_LIMIT_BYTES)).alias("attach"),
     )
+
+
+# Reference SQL (DuckDB) of the result-history queries.
+_HISTORY = """(SELECT pid, zip, city, consumption_from, consumption_until,
+  CASE WHEN isnan(nc) THEN NULL ELSE nc END AS nc, CASE WHEN isnan(ib) THEN NULL ELSE ib END AS ib,
+  bonuscampaign_id, bonuscalculation1_id, date_calculated FROM bonus_history)"""
+
+LATEST_RESULTS_SQL = f"""
+SELECT h.* FROM {_HISTORY} h JOIN (
+  SELECT bonuscampaign_id, max(date_calculated) AS d FROM bonus_history GROUP BY bonuscampaign_id
+) m ON h.bonuscampaign_id = m.bonuscampaign_id AND h.date_calculated = m.d
+"""
+
+LATEST_RESULTS_PER_CALCULATION_SQL = f"""
+SELECT h.* FROM {_HISTORY} h JOIN (
+  SELECT bonuscalculation1_id, max(date_calculated) AS d FROM bonus_history GROUP BY bonuscalculation1_id
+) m ON h.bonuscalculation1_id = m.bonuscalculation1_id AND h.date_calculated = m.d
+"""
+
+LATEST_CALCULATION_DATE_SQL = """
+SELECT h.bonuscampaign_id, max(h.date_calculated) AS date_calculated,
+  count(DISTINCT h.bonuscalculation1_id) AS calculations, count(*) AS rows
+FROM bonus_history h JOIN (
+  SELECT bonuscampaign_id, max(date_calculated) AS d FROM bonus_history GROUP BY bonuscampaign_id
+) m ON h.bonuscampaign_id = m.bonuscampaign_id AND h.date_calculated = m.d
+GROUP BY h.bonuscampaign_id
+"""
+
+RECIPIENTS_PER_DEPARTMENT_SQL = """
+SELECT suffix, coalesce(string_agg(email_canonical, ', ' ORDER BY email_canonical), '') AS addresses,
+  count(email_canonical) AS count
+FROM recipients WHERE suffix IS NOT NULL GROUP BY suffix
+"""

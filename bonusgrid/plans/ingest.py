@@ -259,3 +259,25 @@ def feed_delivery_status(tables: Tables) -> DataFrame:
         F.coalesce("lines", F.lit(0)).alias("lines"),
         F.coalesce("snapshot_rows", F.lit(0)).alias("snapshot_rows"),
     )
+
+
+# Reference SQL (DuckDB) of the feed-level queries.
+FEED_TAGS_SQL = """
+SELECT archive,
+  CASE WHEN archive LIKE '%Strom%' THEN 'Strom' ELSE 'Gas' END AS type,
+  CASE WHEN archive LIKE '%Gewerbe%' THEN 'Gewerbe' WHEN archive LIKE '%Privat%' THEN 'Privat'
+       WHEN archive LIKE '%Heiz%' THEN 'Heiz' END AS targetGroup,
+  CASE WHEN archive LIKE '%Gewerbe%' THEN TRUE WHEN archive LIKE '%Privat%' OR archive LIKE '%Heiz%' THEN FALSE END AS pricesNet
+FROM (SELECT DISTINCT archive FROM feed_files)
+"""
+
+DELIVERY_BUSINESS_DATE_SQL = """
+WITH d AS (
+  SELECT delivery_id, min(archive) AS archive, max(delivered_at) AS delivered_at FROM feed_files GROUP BY delivery_id
+), b AS (
+  SELECT *, CAST(timezone('Europe/Berlin', delivered_at) AS DATE) AS snapshot_date FROM d
+)
+SELECT delivery_id, archive, delivered_at, snapshot_date,
+  row_number() OVER (PARTITION BY archive, snapshot_date ORDER BY delivered_at DESC, delivery_id DESC) > 1 AS superseded
+FROM b
+"""

@@ -134,3 +134,35 @@ def pid_fanout(tariffs: DataFrame) -> DataFrame:
         F.count_distinct("area_collection").alias("collections"),
     )
     return grouped.where(F.col("tariff_rows") > 1)
+
+
+# Reference SQL (DuckDB) of the configuration checks (as_of 2026-11-03).
+PID_FANOUT_SQL = """
+SELECT pid, count(*) AS tariff_rows, list_sort(list_distinct(list(tariff_name))) AS names,
+  count(DISTINCT area_collection) AS collections
+FROM tariffs GROUP BY pid HAVING count(*) > 1
+"""
+
+PLACE_COLLECTION_FANOUT_SQL = """
+SELECT c.type AS commodity, p.zip, p.city, count(*) AS rows,
+  list_sort(list_distinct(list(p.area_collection))) AS collections
+FROM area_places p JOIN area_collections c ON p.area_collection = c.area_collection
+WHERE c.type IN ('Strom', 'Gas')
+  AND c.available_bonus_from <= DATE '2026-11-03' AND DATE '2026-11-03' <= c.available_bonus_until
+GROUP BY c.type, p.zip, p.city HAVING count(*) > 1
+"""
+
+RULE_BAND_GAPS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM market_rules),
+w AS (
+  SELECT bonuscalculation1_id, area_type, consumption_until AS prev_until,
+    lead(consumption_from) OVER (PARTITION BY bonuscalculation1_id, area_type
+                                 ORDER BY consumption_until, consumption_from) AS next_from
+  FROM r
+)
+SELECT bonuscalculation1_id, area_type, 'gap' AS kind, prev_until + 1 AS range_from, next_from - 1 AS range_until
+FROM w WHERE next_from > prev_until + 1
+UNION ALL
+SELECT bonuscalculation1_id, area_type, 'overlap' AS kind, next_from AS range_from, prev_until AS range_until
+FROM w WHERE next_from <= prev_until
+"""
