@@ -28,6 +28,15 @@ from bonusgrid.sources.feed import classified_lines, member_header_binding
 from bonusgrid.sources.tables import Tables
 
 MARKET_KEY = ["consumption", "zip", "city", "rank"]
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a result that several branches read, in the session's
+    checkpoint folder (shared storage on a cluster, so it survives executor
+    loss). Without a checkpoint folder the plan is returned unchanged."""
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)
 SNAPSHOT_KEY = ["feed", "snapshot_date"]
 
 
@@ -144,12 +153,17 @@ class Ingest:
 
     @cached_property
     def deduplicated(self) -> DataFrame:
-        """One row per snapshot and market key: the first by member, then line."""
+        """One row per snapshot and market key: the first by member, then line.
+
+        Both the rows and the per-snapshot date statistics read this result,
+        so it is checkpointed once to the shared checkpoint folder: the lines
+        are parsed twice (verdict pass, data pass) instead of four times.
+        """
         rows = self.accepted_lines.select(
             "feed", "snapshot_date", "archive", *[c for c in schemas.LINE_FIELD_COLUMNS if c not in ("file_id", "line_no")],
             "member", "line_no", "file_id",
         )
-        return dedup_first(rows, SNAPSHOT_KEY + MARKET_KEY, order=["member", "line_no"])
+        return cut_lineage(dedup_first(rows, SNAPSHOT_KEY + MARKET_KEY, order=["member", "line_no"]))
 
     @cached_property
     def date_stats(self) -> DataFrame:

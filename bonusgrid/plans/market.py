@@ -15,7 +15,7 @@ def derived_market(tables: Tables, scope: DataFrame | None = None) -> Market:
     """Snapshots computed from the feed tables on the fly (no store needed),
     optionally only those of the (feed, snapshot_date) pairs in ``scope``."""
     ing = Ingest(tables, scope)
-    available = ing.accepted_lines.select("feed", "snapshot_date").distinct()
+    available = ing.deduplicated.select("feed", "snapshot_date").distinct()
     return Market(snapshots=ing.snapshots, available=available)
 
 
