@@ -107,16 +107,21 @@ def new_store(spark: SparkSession, name: str = "store") -> BonusStore:
 
 # Ingest -----------------------------------------------------------------------
 
-def run_ingest(tables: Tables, store: BonusStore, compression: str = "gzip") -> int:
+def run_ingest(tables: Tables, store: BonusStore, compression: str = "gzip", scope: DataFrame | None = None) -> int:
     """Ingest every current delivery not yet in the store: write its snapshot
     (gzip Parquet by feed and Berlin date) and quarantine, then commit.
 
     A delivery is committed even when it yields no rows, so a later delivery
     with nothing usable still replaces (empties) its snapshot. Returns the
-    number of deliveries ingested."""
+    number of deliveries ingested. ``scope`` limits the ingest to some
+    (feed, snapshot_date) pairs, e.g. those a day's calculations read."""
     spark = tables.spark
     deliveries = delivery_business_date(tables.feed_files)
     pending = deliveries.where(~F.col("superseded")).join(store.done_deliveries(), "delivery_id", "left_anti")
+    if scope is not None:
+        pending = pending.withColumn("feed", feed_name(F.col("archive"))).join(
+            F.broadcast(scope.select("feed", "snapshot_date").distinct()), ["feed", "snapshot_date"], "left_semi"
+        ).drop("feed")
     pending_rows = pending.select("delivery_id", "archive", "delivered_at", "snapshot_date").collect()
     if not pending_rows:
         return 0
@@ -178,9 +183,12 @@ def run_calculations(tables: Tables, store: BonusStore, runs: DataFrame, market:
     return calc
 
 
-def _ingested_store(spark: SparkSession, t: Tables, name: str) -> BonusStore:
+def _ingested_store(spark: SparkSession, t: Tables, name: str, runs: DataFrame | None = None) -> BonusStore:
+    """A fresh store holding the snapshots the runs can read (all when None)."""
+    from bonusgrid.plans.market import run_scope
+
     store = new_store(spark, name)
-    run_ingest(t, store)
+    run_ingest(t, store, scope=run_scope(runs) if runs is not None else None)
     return store
 
 
@@ -189,15 +197,17 @@ def calculate_all(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     """Every calculation for one business date; failing calculations are
     logged (no_snapshot / no_internal_cost) and contribute no rows."""
     t = load_tables(spark, tables_dir)
-    store = _ingested_store(spark, t, "calc-all")
-    run_calculations(t, store, C.runs_for(t, [_date(as_of)]), own_provider=own_provider)
+    runs = C.runs_for(t, [_date(as_of)])
+    store = _ingested_store(spark, t, "calc-all", runs)
+    run_calculations(t, store, runs, own_provider=own_provider)
     return store.result_history()
 
 
 def calculation_failures(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    store = _ingested_store(spark, t, "calc-fail")
-    run_calculations(t, store, C.runs_for(t, [_date(as_of)]))
+    runs = C.runs_for(t, [_date(as_of)])
+    store = _ingested_store(spark, t, "calc-fail", runs)
+    run_calculations(t, store, runs)
     return store.failures().drop("run")
 
 
@@ -226,16 +236,18 @@ def calculate_backfill(spark: SparkSession, tables_dir: str, first=None, last=No
 def billing_rows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Billing rows appended by one run of every calculation on a date."""
     t = load_tables(spark, tables_dir)
-    store = _ingested_store(spark, t, "billing")
-    run_calculations(t, store, C.runs_for(t, [_date(as_of)]))
+    runs = C.runs_for(t, [_date(as_of)])
+    store = _ingested_store(spark, t, "billing", runs)
+    run_calculations(t, store, runs)
     return store.billing()
 
 
 def results_replace(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """bonus_history with the slices of one calculate_all run replaced."""
     t = load_tables(spark, tables_dir)
-    store = _ingested_store(spark, t, "replace")
-    run_calculations(t, store, C.runs_for(t, [_date(as_of)]))
+    runs = C.runs_for(t, [_date(as_of)])
+    store = _ingested_store(spark, t, "replace", runs)
+    run_calculations(t, store, runs)
     return store.result_history(base=t.bonus_history)
 
 
@@ -245,8 +257,8 @@ def calculate_restart(spark: SparkSession, tables_dir: str, bonuscalculation1_id
     data (never committed), then run it to completion: the stored slice equals
     the last complete run alone; other slices of the history are untouched."""
     t = load_tables(spark, tables_dir)
-    store = _ingested_store(spark, t, "restart")
     runs = C.runs_for(t, [_date(as_of)], [bonuscalculation1_id])
+    store = _ingested_store(spark, t, "restart", runs)
     run_calculations(t, store, runs)
     # A stopped run: its data reaches storage but it never commits.
     stopped = Calculation(t, store.market(), runs)

@@ -47,9 +47,10 @@ def provider_positions(snapshots: DataFrame) -> DataFrame:
     return join_null_safe(counts, places, keys).select(*keys, "positions", "firsts", "places")
 
 
-def market_price_quantiles(snapshots: DataFrame, accuracy: int = 10000) -> DataFrame:
+def market_price_quantiles(snapshots: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate price quartiles per snapshot and level (Greenwald-Khanna
-    sketches merged map-side; relative rank error about 1/accuracy)."""
+    sketches merged map-side; rank error at most offers/accuracy, i.e. 0.1 %
+    of the group, well inside a 1 % monitoring tolerance)."""
     return snapshots.groupBy("feed", "snapshot_date", "consumption").agg(
         F.count("priceSumNet").alias("offers"),
         F.percentile_approx("priceSumNet", [0.25, 0.5, 0.75], accuracy).alias("__q"),
@@ -84,7 +85,7 @@ def best_prices(snapshots: DataFrame, feed: str, date) -> DataFrame:
 
 def market_price_changes(snapshots: DataFrame, feed: str, from_date, to_date) -> DataFrame:
     """Best price per place and level on two snapshot dates, and the change."""
-    old = best_prices(snapshots, feed, from_date).withColumnRenamed("best", "old_best")
+    old = best_prices(snapshots, feed, from_date).withColumnRenamed("best", "old_best").withColumn("__old", F.lit(True))
     new = best_prices(snapshots, feed, to_date).withColumnRenamed("best", "new_best")
     keys = ["consumption", "zip", "city"]
     renamed = new.withColumnsRenamed({k: f"__n_{k}" for k in keys})
@@ -94,8 +95,7 @@ def market_price_changes(snapshots: DataFrame, feed: str, from_date, to_date) ->
     joined = old.join(renamed, cond, "full_outer")
     return joined.select(
         F.lit(feed).alias("feed"),
-        *[F.coalesce(F.col(k), F.col(f"__n_{k}")).alias(k) if k != "consumption" else
-          F.coalesce(F.col(k), F.col(f"__n_{k}")).alias(k) for k in keys],
+        *[F.when(F.col("__old").isNotNull(), F.col(k)).otherwise(F.col(f"__n_{k}")).alias(k) for k in keys],
         "old_best", "new_best", (F.col("new_best") - F.col("old_best")).alias("delta"),
     )
 
