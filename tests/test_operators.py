@@ -1,6 +1,5 @@
 import random
 
-from pyspark.sql import functions as F
 
 from bonusgrid.operators import asof_forward, close_bands, dedup_first
 
@@ -54,4 +53,3 @@ def test_close_bands_bridges_and_ties(spark):
     got = close_bands(df, ["pid"], "start", "stop", tie_order=["nc"]).orderBy("pid", "start", "nc").collect()
     assert [(r.pid, r.start, r.stop) for r in got] == [
         ("p", 1000, 2999), ("p", 3000, 2999), ("p", 3000, 9999), ("q", 500, 800)]
-    assert F is not None
