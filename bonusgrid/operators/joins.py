@@ -12,23 +12,33 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 def estimated_size(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan, in bytes, from the analyzed plan's
-    statistics (file sizes propagated upward, no filter selectivity): an upper
-    bound that runs no job and no optimizer pass."""
+    """Bytes of the inputs a plan reads: the summed size of its leaf relations
+    (files, local data; a checkpoint or unknown source counts as unbounded).
+    Lookups keyed on configuration stay of the order of their inputs, which
+    Catalyst's own join estimate (a product of both sides) does not show.
+    Computing it runs no job and no optimizer pass."""
     try:
-        return int(df._jdf.queryExecution().analyzed().stats().sizeInBytes().toString())
+        leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+        total = 0
+        for i in range(leaves.size()):
+            total += int(leaves.apply(i).stats().sizeInBytes().toString())
+        return total
     except Exception:
         return 1 << 62
 
 
-def checked_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Hint a broadcast only when the estimated size is within the limit.
+def checked_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES,
+                      bounded_by: DataFrame | None = None) -> DataFrame:
+    """Hint a broadcast only when the size bound is within the limit.
 
-    Beyond the limit the plan is left alone: Spark plans a shuffle join, and
-    adaptive execution can still switch to a broadcast once it has measured
-    the real size at runtime.
+    The bound is the input size of ``df``, or of ``bounded_by`` when the caller
+    knows ``df`` has at most one (narrower) row per row of it, e.g. a verdict
+    per feed member derived from the much larger lines. Beyond the limit the
+    plan is left alone: Spark plans a shuffle join, and adaptive execution can
+    still switch to a broadcast once it has measured the real size.
     """
-    return F.broadcast(df) if estimated_size(df) <= limit_bytes else df
+    bound = estimated_size(bounded_by if bounded_by is not None else df)
+    return F.broadcast(df) if bound <= limit_bytes else df
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:

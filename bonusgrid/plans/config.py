@@ -33,13 +33,9 @@ PROVISION_COLUMNS = ["consumption_from", "consumption_until", "costmodelprovisio
 
 
 def runs_for(tables: Tables, dates: Iterable[dt.date] | DataFrame, calculation_ids: Iterable[int] | None = None) -> DataFrame:
-    """Runs for the given business dates (a list, or a DataFrame with ``as_of``)
-    and calculations (all when None), with each calculation's parameters."""
-    spark = tables.spark
-    if isinstance(dates, DataFrame):
-        date_df = dates.select(F.col("as_of").cast("date").alias("as_of")).distinct()
-    else:
-        date_df = spark.createDataFrame([(d,) for d in dates], "as_of date")
+    """Runs for the given business dates and calculations (all when None),
+    with each calculation's parameters. ``dates`` is a list of dates for every
+    calculation, or a DataFrame of (feed, as_of) pairs."""
     calcs = tables.calculations
     if calculation_ids is not None:
         calcs = calcs.where(F.col("bonuscalculation1_id").isin(list(calculation_ids)))
@@ -49,8 +45,13 @@ def runs_for(tables: Tables, dates: Iterable[dt.date] | DataFrame, calculation_i
         feed_name(F.col("marketdata_ending")).alias("feed"),
         calculation_commodity(F.col("marketdata_ending")).alias("commodity"),
     )
-    # Dates x calculations: both sides are tiny, joined on a constant key.
-    return date_df.withColumn("__k", F.lit(0)).join(F.broadcast(calcs.withColumn("__k", F.lit(0))), "__k").drop("__k")
+    if isinstance(dates, DataFrame):
+        # Dates per feed: each calculation runs on the dates of its feed.
+        per_feed = checked_broadcast(dates.select("feed", F.col("as_of").cast("date").alias("as_of")).distinct())
+        return calcs.join(per_feed, "feed").select("as_of", *calcs.columns)
+    # Every calculation on every date: a literal array exploded per calculation.
+    day_list = F.array(*[F.lit(d).cast("date") for d in dates])
+    return calcs.select(F.explode(day_list).alias("as_of"), *calcs.columns)
 
 
 def valid_on(as_of, start: str, end: str):

@@ -115,7 +115,8 @@ class Ingest:
     @cached_property
     def accepted_members(self) -> DataFrame:
         members = self.current_members.where(F.size("missing") == 0)
-        return members.join(checked_broadcast(self.rejected_by_lines), "file_id", "left_anti").select(
+        rejected = checked_broadcast(self.rejected_by_lines, bounded_by=self.feed_files)
+        return members.join(rejected, "file_id", "left_anti").select(
             "file_id", "member", "archive", "feed", "snapshot_date", "delivery_id"
         )
 
@@ -141,7 +142,7 @@ class Ingest:
     def accepted_lines(self) -> DataFrame:
         """Good, non-blank lines of accepted members with their snapshot keys."""
         good = self.current_lines.where(~F.col("blank") & F.col("reason").isNull())
-        return good.join(checked_broadcast(self.accepted_members), "file_id")
+        return good.join(checked_broadcast(self.accepted_members, bounded_by=self.feed_files), "file_id")
 
     @cached_property
     def line_fields(self) -> DataFrame:
@@ -175,7 +176,7 @@ class Ingest:
     @cached_property
     def normalized(self) -> DataFrame:
         """Deduplicated rows with ``raw_date`` kept and ``date`` normalised."""
-        joined = self.deduplicated.join(checked_broadcast(self.date_stats), SNAPSHOT_KEY)
+        joined = self.deduplicated.join(checked_broadcast(self.date_stats, bounded_by=self.feed_files), SNAPSHOT_KEY)
         source = F.when(F.col("__n_dates") == 1, F.col("__only_date")).otherwise(F.col("date"))
         return joined.withColumn("raw_date", F.col("date")).withColumn(
             "date", FF.normalize_export_date(source)

@@ -34,8 +34,7 @@ def affected_runs(tables: Tables, store: BonusStore, landed: DataFrame) -> DataF
     next_day = landed.select("feed", F.date_add("snapshot_date", 1).alias("snapshot_date")).join(
         available, ["feed", "snapshot_date"], "left_anti")
     dates = landed.unionByName(next_day).select("feed", F.col("snapshot_date").alias("as_of")).distinct()
-    runs = C.runs_for(tables, dates.select("as_of"))
-    return runs.join(dates, ["feed", "as_of"], "left_semi")
+    return C.runs_for(tables, dates)
 
 
 def process_batch(tables: Tables, store: BonusStore, landed: DataFrame, batch_id: int) -> None:
