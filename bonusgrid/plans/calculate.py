@@ -114,7 +114,7 @@ class Calculation:
         """The chosen snapshot's competitor offers per run (own offers removed).
 
         Snapshots are unique on (consumption, zip, city, rank) by construction,
-        so the reference's first-row deduplication is already done upstream.
+        so keeping the first row per market key (step 1) is already done upstream.
         """
         snap = self.market.snapshots.select(
             "feed", "snapshot_date", "consumption", "zip", "city", "rank", "provider", "priceSumNet"
