@@ -56,7 +56,11 @@ def shared_dir(spark: SparkSession) -> str:
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for the store")
+        # Fall back to the session's warehouse, which a cluster keeps on shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for the store")
+        value = warehouse.rstrip("/") + "/_bonusgrid_shared"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
