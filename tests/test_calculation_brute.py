@@ -181,8 +181,8 @@ def rounded(rows):
     return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows), key=repr)
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_bands_match_row_by_row_version(spark, data_dir, folder_name):
+@pytest.mark.parametrize("folder_name, margin_rule", [("sf0.01", "coded"), ("odd", "coded"), ("sf0.01", "commented")])
+def test_bands_match_row_by_row_version(spark, data_dir, folder_name, margin_rule):
     folder = os.path.join(data_dir, folder_name)
     snaps = Ingest(load_tables(spark, folder)).snapshots.collect()
     for calc in read(folder, "calculations"):
@@ -192,8 +192,9 @@ def test_bands_match_row_by_row_version(spark, data_dir, folder_name):
         if chosen is None:
             continue
         snapshot = [r.asDict() for r in snaps if r["feed"] == feed and r["snapshot_date"] == chosen]
-        expected = brute_bands(folder, calc, snapshot)
+        expected = brute_bands(folder, calc, snapshot, margin_rule)
         if expected is None:
             continue
-        got = commands.bonus_bands(spark, folder, calc["bonuscalculation1_id"], AS_OF).collect()
+        run = commands.single_run(load_tables(spark, folder), calc["bonuscalculation1_id"], AS_OF, OWN, margin_rule)
+        got = run.bands.drop("as_of", "bonuscalculation1_id").collect()
         assert rounded(map(tuple, got)) == rounded(expected), calc["bonuscalculation1_id"]
