@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,45 +19,56 @@ from bonusgrid.llm.common import binary_values, slices
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "sequence_length long")
 NAMES = [column.split()[0] for column in SCHEMA.split(", ")]
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 PIECE_CHARS = 1 << 20
 # Letters whose lower case, composition and class are the same in every Unicode version.
 _simple = regex.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&*-/:;=?@\[-`{|}~]*)")
 
 
+def _byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself
+    if printable in Latin-1, else the next one from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
 class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit bytes.
 
     The vocabulary splits texts at white space first, so a text's ids are those
     of its words put together. Words recur, which makes a bounded table of
-    words already seen many times faster than encoding every text anew.
+    words already seen many times faster than encoding every text anew. A full
+    table keeps what it has: frequent words come early.
     """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.model = self.tokenizer.model
+        self.letters = _byte_letters()
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
-    def _encode(self, piece: str) -> bytes:
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-
     def _piece(self, piece: str) -> bytes:
+        """Ids of letters or punctuation alone, which form one unit of the vocabulary."""
         found = self.pieces.get(piece)
         if found is None:
-            if len(self.pieces) >= CACHED_WORDS:
-                self.pieces.clear()
-            found = self.pieces[piece] = self._encode(piece)
+            units = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters)) if piece else []
+            found = struct.pack(f"<{len(units)}I", *[unit.id for unit in units])
+            if len(self.pieces) < CACHED_WORDS:
+                self.pieces[piece] = found
         return found
 
     def _word(self, word: str) -> bytes:
         simple = _simple.fullmatch(word)
-        # Letters and the punctuation after them are separate tokens in any case.
-        ids = self._piece(simple[1].lower()) + self._piece(simple[2]) if simple else self._encode(word)
-        if len(self.words) >= CACHED_WORDS:
-            self.words.clear()
-        self.words[word] = ids
+        if simple:
+            ids = self._piece(simple[1].lower()) + self._piece(simple[2])
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(self.words) < CACHED_WORDS:
+            self.words[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -69,6 +82,12 @@ class WordTokenizer:
         return b"".join(parts)
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(vocabulary: str) -> WordTokenizer:
+    """The tokenizer of this Python process, kept from task to task."""
+    return WordTokenizer(vocabulary)
+
+
 class SlackPacker:
     """Packs leftover pieces into windows by minimum bin slack.
 
@@ -167,7 +186,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 40
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = WordTokenizer(vocabulary.value), SlackPacker(capacity)
+        tokenizer, packer = word_tokenizer(vocabulary.value), SlackPacker(capacity)
         next_id = TaskContext.get().partitionId() << 33
         rows: list[tuple] = []
 
