@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,6 +15,9 @@ from bonusgrid.session import fresh_subdir
 BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = "[\\x20\\x09-\\x0D]+"
 
+_plain = bytes.maketrans((string.ascii_uppercase + string.punctuation).encode(),
+                         string.ascii_lowercase.encode() + b" " * len(string.punctuation))
+
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """One Parquet table of a folder of tables."""
@@ -51,6 +55,13 @@ def binary_values(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [v or b"" for v in column.to_pylist()]
 
 
+def plain_words(text: bytes) -> list[bytes]:
+    """The lower-case words of a UTF-8 text, parted by ASCII white space and punctuation."""
+    if not text.isascii():
+        text = text.decode("utf-8", "replace").lower().encode()
+    return text.translate(_plain).split()
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """Arrow batches in slices of at most ``rows`` rows, to bound working memory."""
     for batch in batches:

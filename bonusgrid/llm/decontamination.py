@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import string
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -15,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bonusgrid.llm.common import binary_values
+from bonusgrid.llm.common import binary_values, plain_words
 
 SHINGLE_WORDS = 5
 PASSAGE_WORDS = 128
@@ -26,17 +25,6 @@ K1, B = 1.2, 0.75
 
 MATCHES = ("array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double, "
            "first_word: long>>")
-_plain = bytes.maketrans((string.ascii_uppercase + string.punctuation).encode(),
-                         string.ascii_lowercase.encode() + b" " * len(string.punctuation))
-
-
-def words(text: bytes) -> list[bytes]:
-    """Lower-case words without ASCII punctuation."""
-    if not text.isascii():
-        text = text.decode("utf-8", "replace").lower().encode()
-    return text.translate(_plain).split()
-
-
 def shingles(tokens: list[bytes]) -> set[tuple[bytes, ...]]:
     """Runs of five words; the whole sequence if it is shorter."""
     if len(tokens) < SHINGLE_WORDS:
@@ -64,7 +52,7 @@ class BenchmarkIndex:
         parts: list[Counter] = []
         index.part_items = []
         for item_id, question, answer in items:
-            asked, answered = words((question or "").encode()), words((answer or "").encode())
+            asked, answered = plain_words((question or "").encode()), plain_words((answer or "").encode())
             tokens = asked + answered
             if not tokens:
                 continue
@@ -137,7 +125,7 @@ class BenchmarkIndex:
         """Candidates whose question and answer both lie in the text around the
         passage, by the share of their five-word shingles found there."""
         found = []
-        tokens = words(text)
+        tokens = plain_words(text)
         for key, (score, start) in self.candidates(tokens).items():
             item_id, question, answer, length = self.items[key]
             near = shingles(tokens[max(0, start - length): start + PASSAGE_WORDS + length])
