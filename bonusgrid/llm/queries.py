@@ -13,10 +13,23 @@ from pyspark.sql import functions as F
 from bonusgrid.llm.common import read_table
 from bonusgrid.llm.decontamination import benchmark_matches
 from bonusgrid.llm.exact_dedup import exact_duplicates
+from bonusgrid.llm.language import language
+from bonusgrid.llm.language import train as train_language
+from bonusgrid.llm.license_scan import license_notices
+from bonusgrid.llm.license_texts import NOTICES
 from bonusgrid.llm.line_dedup import deduplicate_lines
 from bonusgrid.llm.packing import pack_documents
 from bonusgrid.llm.quality import quality_score, train
 from bonusgrid.llm.simhash import near_duplicates
+from bonusgrid.llm.url_filter import Rule, judge_urls
+
+URL_RULES = [
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
 
 
 def fold(key: Column, folds: int) -> Column:
@@ -69,3 +82,31 @@ def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """How many lines each document has and loses, and the checksum of what stays."""
     return deduplicate_lines(read_table(spark, tables, "documents")).select(
         "document.doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, ``und`` where it has no letter.
+
+    The centroids are learned outside fold 2 of 4; documents in it are marked
+    ``held_out``. ``rejected`` marks texts unlike all languages learned.
+    """
+    documents = read_table(spark, tables, "documents")
+    held_out = F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False))
+    found = language(spark, train_language(documents.where(~held_out)))
+    return documents.select("doc_id", held_out.alias("held_out"), found(F.col("text")).alias("found")).select(
+        "doc_id", "held_out", F.coalesce("found.nearest", F.lit("und")).alias("lang_pred"),
+        F.col("found.likeness").alias("score"), (~F.col("found.accepted")).alias("rejected"))
+
+
+def page_url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    judged = judge_urls(read_table(spark, tables, "pages"), URL_RULES)
+    return judged.select("page.page_id", "host", "path", "rule", "verdict", "difference")
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per licence notice found in a document, with the share of the notice
+    that matched and where it stands."""
+    notices = license_notices(spark, NOTICES)
+    return read_table(spark, tables, "documents").select(
+        "doc_id", F.explode(notices(F.col("text"))).alias("notice")).select("doc_id", "notice.*")
