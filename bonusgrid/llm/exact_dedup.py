@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from bonusgrid.llm.common import BLANK_RUN, stored
 
+HEAD = 16
+
 # Reference statement of the result over a table ``documents``.
 EXACT_DUPLICATES_SQL = r"""
 WITH texts AS (
@@ -28,18 +30,20 @@ def exact_duplicates(documents: DataFrame, salts: int = 64) -> DataFrame:
 
     Sampled splitters deal the normalised texts into ranges, each range is
     sorted with spilling, and equal texts then lie next to each other, where the
-    window compares whole neighbouring texts. A third of all rows may hold one
-    text: ranges are drawn over (text, salt), so that its copies form up to
-    ``salts`` runs in different tasks. Only the first row of a run, with the
+    window compares whole neighbouring texts. Splitters are drawn over a text's
+    first characters and its hash, since whole texts in the sample would swamp
+    the driver. A third of all rows may hold one text: a salt ends the key, so
+    that its copies form up to ``salts`` runs in different tasks. Only the first row of a run, with the
     run's size, goes on to meet the text's other runs by SHA-256.
     """
     texts = documents.select(
         F.col("doc_id").alias("doc_id"),
         F.regexp_replace(F.coalesce("text", F.lit("")), BLANK_RUN, " ").alias("text"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"))
-    run = Window.partitionBy("text", "salt")
+        F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt")).withColumns(
+        {"head": F.substring("text", 1, HEAD), "hash": F.xxhash64("text")})
+    run = Window.partitionBy("head", "hash", "salt", "text")
     rows = stored(
-        texts.repartitionByRange("text", "salt").select(
+        texts.repartitionByRange("head", "hash", "salt").select(
             "doc_id", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"),
             F.row_number().over(run.orderBy(F.col("doc_id").asc_nulls_last())).alias("place"),
             F.count("*").over(run).alias("run_size")),
