@@ -92,16 +92,17 @@ class NoticeIndex:
         codes = self.codes(ids)
         likely = np.flatnonzero(codes >= 0)
         hits = likely[np.isin(codes[likely], self.keys)].tolist()
-        tried, found = defaultdict(lambda: -BAND - 1), []
+        tried, found = {}, []
         starts = sorted({(notice, hit - at) for hit in hits for notice, at in self.places[int(codes[hit])]})
         for notice, start in starts:
-            if start - tried[notice] <= BAND // 2:
+            name, template = self.notices[notice]
+            band = min(BAND, len(template) // 4)  # narrow enough to tell neighbouring short notices apart
+            if notice in tried and start - tried[notice] <= band // 2:
                 continue
             tried[notice] = start
-            name, template = self.notices[notice]
-            low = start - BAND
-            around = [-1] * max(0, -low) + ids[max(0, low): start + len(template) + BAND].tolist()
-            matched, first, last = align(template, around)
+            low = start - band
+            around = [-1] * max(0, -low) + ids[max(0, low): start + len(template) + band].tolist()
+            matched, first, last = align(template, around, band)
             if matched >= coverage * len(template):
                 found.append((matched, name, matched / len(template), low + first, low + last))
         kept: list[tuple] = []
