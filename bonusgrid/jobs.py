@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from bonusgrid import schemas
 from bonusgrid.commands import DEFAULT_AS_OF, DEFAULT_CALCULATION, _date
 from bonusgrid.functions.feeds import feed_name
+from bonusgrid.operators.joins import checked_broadcast
 from bonusgrid.plans import config as C
 from bonusgrid.plans import export as X
 from bonusgrid.plans.calculate import DEFAULT_OWN_PROVIDER, RESULT_COLUMNS, Calculation, Market
@@ -120,18 +121,18 @@ def run_ingest(tables: Tables, store: BonusStore, compression: str = "gzip", sco
     pending = deliveries.where(~F.col("superseded")).join(store.done_deliveries(), "delivery_id", "left_anti")
     if scope is not None:
         pending = pending.withColumn("feed", feed_name(F.col("archive"))).join(
-            F.broadcast(scope.select("feed", "snapshot_date").distinct()), ["feed", "snapshot_date"], "left_semi"
+            checked_broadcast(scope.select("feed", "snapshot_date").distinct()), ["feed", "snapshot_date"], "left_semi"
         ).drop("feed")
     pending_rows = pending.select("delivery_id", "archive", "delivered_at", "snapshot_date").collect()
     if not pending_rows:
         return 0
     pending_ids = spark.createDataFrame([(r["delivery_id"],) for r in pending_rows], "delivery_id bigint")
-    files = tables.feed_files.join(F.broadcast(pending_ids), "delivery_id", "left_semi")
+    files = tables.feed_files.join(checked_broadcast(pending_ids), "delivery_id", "left_semi")
     ing = Ingest(tables.with_table("feed_files", files))
     run_id = new_run_id()
-    quarantine = ing.rejects.join(F.broadcast(files.select("file_id", "delivery_id")), "file_id")
+    quarantine = ing.rejects.join(checked_broadcast(files.select("file_id", "delivery_id")), "file_id")
     store.quarantine.write(quarantine, pending_ids, run_id)
-    snap = ing.snapshots.join(F.broadcast(ing.current_members.select("feed", "snapshot_date", "delivery_id").distinct()),
+    snap = ing.snapshots.join(checked_broadcast(ing.current_members.select("feed", "snapshot_date", "delivery_id").distinct()),
                               ["feed", "snapshot_date"])
     versions = pending.select(
         feed_name(F.col("archive")).alias("feed"), "snapshot_date", "delivery_id", "delivered_at"
@@ -253,8 +254,8 @@ def results_replace(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -
 
 def calculate_restart(spark: SparkSession, tables_dir: str, bonuscalculation1_id: int = DEFAULT_CALCULATION,
                       as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Run a calculation, leave a second run stopped after writing part of its
-    data (never committed), then run it to completion: the stored slice equals
+    """Run a calculation, leave a second run stopped after writing its data
+    but before committing it, then run it to completion: the stored slice equals
     the last complete run alone; other slices of the history are untouched."""
     t = load_tables(spark, tables_dir)
     runs = C.runs_for(t, [_date(as_of)], [bonuscalculation1_id])
@@ -262,7 +263,7 @@ def calculate_restart(spark: SparkSession, tables_dir: str, bonuscalculation1_id
     run_calculations(t, store, runs)
     # A stopped run: its data reaches storage but it never commits.
     stopped = Calculation(t, store.market(), runs)
-    stopped.results.limit(10).withColumn("run", F.lit(new_run_id()).cast("bigint")).write.mode("append").partitionBy(
+    stopped.results.withColumn("run", F.lit(new_run_id()).cast("bigint")).write.mode("append").partitionBy(
         "date_calculated", "bonuscalculation1_id", "run").parquet(store.results.path)
     run_calculations(t, store, runs)
     history = store.result_history(base=t.bonus_history)
@@ -277,12 +278,14 @@ def run_export(store: BonusStore, history: DataFrame, tables: Tables) -> tuple[D
     and the delivery manifest."""
     rows = X.export_rows(history, tables.tariffs, tables.campaigns)
     lines = X.export_csv_lines(rows)
-    bundles = X.write_bundles(lines, rows, store.exports_path)
+    bundles = X.write_bundles(lines, X.latest_dates(history.where("bonuscampaign_id is not null"), ["bonuscampaign_id"]),
+                              store.exports_path)
     bundles_path = join_path(store.root, "bundles")
     bundles.write.mode("overwrite").parquet(bundles_path)
     stored = tables.spark.read.schema(schemas.BUNDLES).parquet(bundles_path)
-    manifest = X.delivery_manifest(stored, tables.campaigns, tables.recipients)
-    return stored, manifest
+    manifest_path = join_path(store.root, "manifest")
+    X.delivery_manifest(stored, tables.campaigns, tables.recipients).write.mode("overwrite").parquet(manifest_path)
+    return stored, tables.spark.read.parquet(manifest_path)
 
 
 def export_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:

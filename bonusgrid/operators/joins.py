@@ -7,35 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest side, by Catalyst's size estimate, that we hint for broadcasting.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Most bytes of (compressed) input that a side hinted for broadcasting may come from.
+BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+
+# Column metadata: for how many business dates a table repeats its configuration rows.
+DATES = "dates"
 
 
 def estimated_size(df: DataFrame) -> int:
-    """Bytes of the inputs a plan reads: the summed size of its leaf relations
-    (files, local data; a checkpoint or unknown source counts as unbounded).
-    Lookups keyed on configuration stay of the order of their inputs, which
-    Catalyst's own join estimate (a product of both sides) does not show.
-    Computing it runs no job and no optimizer pass."""
-    try:
-        leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-        total = 0
-        for i in range(leaves.size()):
-            total += int(leaves.apply(i).stats().sizeInBytes().toString())
-        return total
-    except Exception:
-        return 1 << 62
+    """Bytes of the inputs a plan reads, times the dates it repeats them for.
+
+    Lookups keyed on configuration have about one row per configuration row and
+    date, which Catalyst's own join estimate (a product of both sides) does not
+    show. A checkpoint, an unknown source or an unknown number of dates counts as
+    unbounded. Runs no job and no optimizer pass.
+    """
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    read = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    return read * max([1, *(field.metadata.get(DATES, 1) for field in df.schema.fields)])
 
 
 def checked_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES,
                       bounded_by: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast only when the size bound is within the limit.
 
-    The bound is the input size of ``df``, or of ``bounded_by`` when the caller
-    knows ``df`` has at most one (narrower) row per row of it, e.g. a verdict
-    per feed member derived from the much larger lines. Beyond the limit the
-    plan is left alone: Spark plans a shuffle join, and adaptive execution can
-    still switch to a broadcast once it has measured the real size.
+    The bound is :func:`estimated_size` of ``df``, or of ``bounded_by`` when the
+    caller knows ``df`` has at most one (narrower) row per row of it, e.g. a
+    verdict per feed member derived from the much larger lines. Beyond the limit
+    the plan is left alone: Spark plans a shuffle join, and adaptive execution
+    can still switch to a broadcast once it has measured the real size.
     """
     bound = estimated_size(bounded_by if bounded_by is not None else df)
     return F.broadcast(df) if bound <= limit_bytes else df

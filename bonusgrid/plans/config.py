@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bonusgrid.functions.feeds import calculation_commodity, feed_name
-from bonusgrid.operators.joins import checked_broadcast
+from bonusgrid.operators.joins import DATES, checked_broadcast
 from bonusgrid.sources.tables import Tables
 
 RUN_KEYS = ["as_of", "bonuscalculation1_id"]
@@ -48,10 +48,14 @@ def runs_for(tables: Tables, dates: Iterable[dt.date] | DataFrame, calculation_i
     if isinstance(dates, DataFrame):
         # Dates per feed: each calculation runs on the dates of its feed.
         per_feed = checked_broadcast(dates.select("feed", F.col("as_of").cast("date").alias("as_of")).distinct())
-        return calcs.join(per_feed, "feed").select("as_of", *calcs.columns)
+        # Their number is unknown here, so nothing derived from these runs counts as small.
+        as_of = F.col("as_of").alias("as_of", metadata={DATES: 1 << 40})
+        return calcs.join(per_feed, "feed").select(as_of, *calcs.columns)
+    dates = list(dates)
     # Every calculation on every date: a literal array exploded per calculation.
     day_list = F.array(*[F.lit(d).cast("date") for d in dates])
-    return calcs.select(F.explode(day_list).alias("as_of"), *calcs.columns)
+    as_of = F.col("as_of").alias("as_of", metadata={DATES: len(dates)})
+    return calcs.select(F.explode(day_list).alias("as_of"), *calcs.columns).select(as_of, *calcs.columns)
 
 
 def valid_on(as_of, start: str, end: str):

@@ -14,8 +14,6 @@ within the partition, so memory holds one batch, never a whole file.
 
 from __future__ import annotations
 
-import io
-import os
 import zipfile
 
 import pandas as pd
@@ -26,6 +24,7 @@ from bonusgrid.functions import text as T
 from bonusgrid.functions.rounding import nan_to_null
 from bonusgrid.operators.joins import checked_broadcast
 from bonusgrid.schemas import BUNDLES
+from bonusgrid.session import open_output
 
 DEFAULT_FILE_PREFIX = "BONUS"
 DEFAULT_COMPANY_CODE = "VG01"
@@ -207,35 +206,16 @@ def bundle_path(campaign: Column, date: Column):
                     F.date_format(date, "yyyyMMdd"), F.lit(".zip"))
 
 
-def _write_bytes(root: str, relative: str, data: bytes) -> None:
-    """Write a file below ``root``: local paths directly, other schemes
-    (hdfs://, s3://, ...) through Arrow's file systems."""
-    if "://" in root and not root.startswith("file://"):
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(root)
-        path = f"{base.rstrip('/')}/{relative}"
-        filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-        with filesystem.open_output_stream(path) as out:
-            out.write(data)
-        return
-    local = root[len("file://"):] if root.startswith("file://") else root
-    target = os.path.join(local, relative)
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with open(target, "wb") as fh:
-        fh.write(data)
-
-
-def write_bundles(lines: DataFrame, rows: DataFrame, out_root: str) -> DataFrame:
+def write_bundles(lines: DataFrame, campaigns: DataFrame, out_root: str) -> DataFrame:
     """Write every campaign's CSV files (Windows-1252) and ZIP archive below
-    ``out_root``; return one row per campaign with results: archive path,
-    member names, data lines and archive size in bytes.
+    ``out_root``; return one row per campaign of ``campaigns`` (its id and newest
+    ``date_calculated``): archive path, member names, data lines and size in bytes.
 
     Lines are shuffled by campaign and sorted within partitions (file, header
-    first); each task streams its campaigns into their files and archives. A
-    campaign whose files are all empty or blocked still gets an archive.
+    first); each task streams its campaigns into their files and archives, so
+    memory holds one batch. A campaign whose files are all empty or blocked still
+    gets an archive.
     """
-    campaigns = rows.groupBy("bonuscampaign_id").agg(F.max("date_calculated").alias("date_calculated"))
     markers = campaigns.select(
         "bonuscampaign_id", F.lit(None).cast("string").alias("file_name"),
         F.lit(None).cast("boolean").alias("is_header"), F.lit(None).cast("string").alias("text"),
@@ -246,58 +226,61 @@ def write_bundles(lines: DataFrame, rows: DataFrame, out_root: str) -> DataFrame
     ordered = work.repartition("bonuscampaign_id").sortWithinPartitions(
         "bonuscampaign_id", F.col("file_name").asc_nulls_first(), F.col("is_header").desc()
     )
-    root = out_root.rstrip("/")
 
     def write_partition(batches):
-        state = {"campaign": None}
-
-        def finish_member():
-            if state.get("member") is not None:
-                data = state["member_bytes"].getvalue()
-                state["zip"].writestr(state["member"], data)
-                folder = state["path"].rsplit("/", 1)[0]
-                _write_bytes(root, f"{folder}/{state['member']}", data)
-                state["members"].append(state["member"])
-            state["member"] = None
-
-        def finish_campaign():
-            if state["campaign"] is None:
-                return None
-            finish_member()
-            state["zip"].close()
-            data = state["buffer"].getvalue()
-            _write_bytes(root, state["path"], data)
-            return pd.DataFrame({
-                "bonuscampaign_id": [state["campaign"]], "path": [state["path"]],
-                "members": [sorted(state["members"])], "rows": [state["rows"]], "size_bytes": [len(data)],
-            })
-
+        bundle = None
         for batch in batches:
-            for rec in batch.itertuples(index=False):
-                if rec.bonuscampaign_id != state["campaign"]:
-                    done = finish_campaign()
-                    if done is not None:
-                        yield done
-                    buf = io.BytesIO()
-                    state.update(campaign=rec.bonuscampaign_id, path=rec.path, buffer=buf,
-                                 zip=zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED), members=[], rows=0,
-                                 member=None, member_bytes=None)
-                if rec.file_name is None:
-                    continue
-                if rec.file_name != state["member"]:
-                    finish_member()
-                    state["member"] = rec.file_name
-                    state["member_bytes"] = io.BytesIO()
-                state["member_bytes"].write((rec.text + "\n").encode("cp1252"))
-                if not rec.is_header:
-                    state["rows"] += 1
-        done = finish_campaign()
-        if done is not None:
-            yield done
+            runs = (batch["bonuscampaign_id"] != batch["bonuscampaign_id"].shift()) | (
+                batch["file_name"].fillna("") != batch["file_name"].shift().fillna(""))
+            for _, part in batch.groupby(runs.cumsum()):
+                first = part.iloc[0]
+                if bundle is None or bundle.campaign != first["bonuscampaign_id"]:
+                    if bundle is not None:
+                        yield bundle.closed()
+                    bundle = _Bundle(out_root, first["bonuscampaign_id"], first["path"])
+                if isinstance(first["file_name"], str):
+                    bundle.add(first["file_name"], part)
+        if bundle is not None:
+            yield bundle.closed()
 
     return ordered.mapInPandas(write_partition, BUNDLES)
 
 
+class _Bundle:
+    """A campaign's archive and loose files while they are written."""
+
+    def __init__(self, root: str, campaign: int, path: str):
+        self.root, self.campaign, self.path = root, campaign, path
+        self.members, self.rows, self.open_files = [], 0, []
+        self.stream = open_output(root, path)
+        self.archive = zipfile.ZipFile(self.stream, "w", zipfile.ZIP_DEFLATED)
+
+    def add(self, member: str, lines: pd.DataFrame) -> None:
+        """Appends lines to a member and to the loose file of the same name."""
+        if self.members[-1:] != [member]:
+            self._close_member()
+            folder = self.path.rsplit("/", 1)[0]
+            self.open_files = [self.archive.open(member, "w"), open_output(self.root, f"{folder}/{member}")]
+            self.members.append(member)
+        data = "".join(text + "\n" for text in lines["text"]).encode("cp1252")
+        for file in self.open_files:
+            file.write(data)
+        self.rows += int((~lines["is_header"].astype(bool)).sum())
+
+    def _close_member(self) -> None:
+        for file in self.open_files:
+            file.close()
+        self.open_files = []
+
+    def closed(self) -> pd.DataFrame:
+        self._close_member()
+        self.archive.close()
+        size = self.stream.tell()
+        self.stream.close()
+        return pd.DataFrame({"bonuscampaign_id": [self.campaign], "path": [self.path],
+                             "members": [sorted(self.members)], "rows": [self.rows], "size_bytes": [size]})
+
+
 def delivery_manifest(bundles: DataFrame, campaigns: DataFrame, recipients: DataFrame) -> DataFrame:
     """Per bundle: recipients of the campaign's department, subject, attachable."""
     people = recipients_per_department(recipients)

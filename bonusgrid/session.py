@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from typing import BinaryIO
 
 from pyspark.sql import SparkSession
 
@@ -91,6 +92,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_fs_path(path), exist_ok=True)
+def open_output(root: str, relative: str) -> BinaryIO:
+    """A stream to a new file below ``root``, on the file system that it names."""
+    if is_local_path(root):
+        target = os.path.join(local_fs_path(root), relative)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        return open(target, "wb")
+    from pyarrow.fs import FileSystem
+
+    filesystem, base = FileSystem.from_uri(root)
+    target = f"{base.rstrip('/')}/{relative}"
+    filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+    return filesystem.open_output_stream(target)

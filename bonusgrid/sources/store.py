@@ -18,7 +18,6 @@ broadcast; Spark then prunes the data partitions to the committed ones.
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 from collections.abc import Sequence
 
@@ -68,11 +67,13 @@ class SliceTable:
         (
             data.select(*columns, *self.slice_columns, *self.version_columns)
             .withColumn(RUN_COLUMN, F.lit(run_id).cast("bigint"))
-            .repartition(*self.slice_columns)
+            # Keeps a slice's rows together but lets adaptive execution split a large one.
+            .hint("rebalance", *[F.col(c) for c in self.slice_columns])
             .write.mode("append").partitionBy(*partition_cols).option("compression", compression).parquet(self.path)
         )
-        counts = data.groupBy(*self.slice_columns, *self.version_columns).agg(F.count(F.lit(1)).alias("rows"))
+        # Counted from the files written, which reads no column, instead of computing the data again.
         keys = self.slice_columns + self.version_columns
+        counts = self.read_all().where(F.col(RUN_COLUMN) == run_id).groupBy(*keys).agg(F.count("*").alias("rows"))
         commits = (
             versions.select(*keys, *[c for c in self.order_columns if c not in keys]).distinct()
             .join(counts, keys, "left")
@@ -139,8 +140,4 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
     return spark.read.schema(schema).parquet(path)
 
 
-def now_utc() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 __all__ = ["SliceTable", "replace_slices", "append_table", "read_table_or_empty", "new_run_id", "TimestampType"]

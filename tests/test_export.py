@@ -1,21 +1,25 @@
 import io
-import os
 import zipfile
 
+import pytest
+
 from bonusgrid.plans import export as X
-from bonusgrid.session import fresh_subdir, local_fs_path
 from bonusgrid.sources.tables import load_tables
 
 
-def test_csv_lines_and_bundles_round_trip(spark, small):
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_csv_lines_and_bundles_round_trip(spark, small, tmp_path, scheme):
     t = load_tables(spark, small)
     rows = X.export_rows(t.bonus_history, t.tariffs, t.campaigns)
     lines = X.export_csv_lines(rows)
-    root = fresh_subdir(spark, "test-export")
-    bundles = X.write_bundles(lines, rows, root).collect()
-    assert bundles, "every campaign with results gets an archive"
+    # Campaign -1 has results, but none that match a tariff.
+    campaigns = X.latest_dates(t.bonus_history, ["bonuscampaign_id"]).unionByName(
+        spark.sql("SELECT -1L AS bonuscampaign_id, DATE'2026-10-01' AS date_calculated"))
+    bundles = X.write_bundles(lines, campaigns, f"{scheme}{tmp_path}").collect()
+    assert len(bundles) == campaigns.count()
+    assert [(b.members, b.rows) for b in bundles if b.bonuscampaign_id == -1] == [([], 0)]
     for b in bundles:
-        with open(os.path.join(local_fs_path(root), b.path), "rb") as fh:
+        with open(tmp_path / b.path, "rb") as fh:
             data = fh.read()
         assert len(data) == b.size_bytes
         zf = zipfile.ZipFile(io.BytesIO(data))
