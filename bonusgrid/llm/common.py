@@ -47,7 +47,8 @@ def bounded_sample(ids: DataFrame, key: str, label: str, per_label: int) -> Data
     """
     counts = ids.where(F.col(label).isNotNull()).groupBy(label).agg(F.count("*").alias("__rows"))
     share = (F.xxhash64(F.col(key), F.lit("sample")) / F.lit(2.0**64)) + 0.5
-    return ids.join(counts, label).where(share * F.col("__rows") < per_label).drop("__rows")
+    # One row per label: sent to the rows, which therefore aren't shuffled by label.
+    return ids.join(F.broadcast(counts), label).where(share * F.col("__rows") < per_label).drop("__rows")
 
 
 def binary_values(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
