@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bonusgrid.jobs import BonusStore, run_calculations, run_ingest
+from bonusgrid.jobs import RESULT_SLICE, BonusStore, run_calculations, run_ingest
 from bonusgrid.plans import config as C
 from bonusgrid.session import join_path
 from bonusgrid.sources.tables import Tables
@@ -41,7 +41,11 @@ def process_batch(tables: Tables, store: BonusStore, landed: DataFrame, batch_id
     runs = affected_runs(tables, store, landed)
     if not runs.limit(1).collect():
         return
-    run_calculations(tables, store, runs)
+    failed = run_calculations(tables, store, runs).failures.withColumnRenamed("as_of", "date_calculated")
+    # A later delivery may have emptied the snapshot that earlier results came from.
+    stored = store.results.current_versions().where(F.col("rows") > 0).select(*RESULT_SLICE)
+    store.results.write(tables.spark.createDataFrame([], store.results.schema), failed.join(stored, RESULT_SLICE).select(
+        *RESULT_SLICE))
 
 
 def run_calculate_stream(tables: Tables, store: BonusStore, increments: int = 2) -> None:
