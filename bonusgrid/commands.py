@@ -17,7 +17,7 @@ from bonusgrid.plans import export as X
 from bonusgrid.plans import ingest as I
 from bonusgrid.plans import market as M
 from bonusgrid.plans import quality as Q
-from bonusgrid.plans.calculate import DEFAULT_OWN_PROVIDER, RESULT_COLUMNS, Calculation
+from bonusgrid.plans.calculate import DEFAULT_OWN_PROVIDER, Calculation
 from bonusgrid.plans.config import RUN_KEYS
 from bonusgrid.sources.tables import Tables, load_tables
 
@@ -40,13 +40,6 @@ def single_run(tables: Tables, calculation_id: int, as_of, own_provider: str, ma
     return Calculation(tables, market, runs, own_provider, margin_rule)
 
 
-def check_run(calc: Calculation) -> None:
-    """Raise if the (single) run cannot be calculated."""
-    failed = calc.failures.select("reason").limit(1).collect()
-    if failed:
-        raise CalculationFailed(failed[0]["reason"])
-
-
 def _drop_runs(df: DataFrame) -> DataFrame:
     return df.drop(*RUN_KEYS)
 
@@ -69,14 +62,6 @@ def feed_line_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.feed_line_fields(load_tables(spark, tables_dir))
 
 
-def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.ingest_rejects(load_tables(spark, tables_dir))
-
-
-def ingest_market(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.ingest_market(load_tables(spark, tables_dir))
-
-
 def export_date_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.export_date_normalize(load_tables(spark, tables_dir))
 
@@ -92,19 +77,19 @@ def feed_delivery_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Market monitoring ----------------------------------------------------------
 
 def competitor_best_offer(spark: SparkSession, tables_dir: str, own_provider: str = DEFAULT_OWN_PROVIDER) -> DataFrame:
-    return M.competitor_best_offer(I.ingest_market(load_tables(spark, tables_dir)), own_provider)
+    return M.competitor_best_offer(I.Ingest(load_tables(spark, tables_dir)).snapshots, own_provider)
 
 
 def provider_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.provider_positions(I.ingest_market(load_tables(spark, tables_dir)))
+    return M.provider_positions(I.Ingest(load_tables(spark, tables_dir)).snapshots)
 
 
 def market_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.market_price_quantiles(I.ingest_market(load_tables(spark, tables_dir)))
+    return M.market_price_quantiles(I.Ingest(load_tables(spark, tables_dir)).snapshots)
 
 
 def distinct_places_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.distinct_places_approx(I.ingest_market(load_tables(spark, tables_dir)))
+    return M.distinct_places_approx(I.Ingest(load_tables(spark, tables_dir)).snapshots)
 
 
 def market_price_changes(spark: SparkSession, tables_dir: str, feed: str = "Strom_Privat",
@@ -112,11 +97,13 @@ def market_price_changes(spark: SparkSession, tables_dir: str, feed: str = "Stro
     """Best-price moves of a feed between two snapshot dates (default: its
     first and last); the two dates are read from the feed's delivery log."""
     t = load_tables(spark, tables_dir)
+    scope = M.delivered_dates(t).where(F.col("feed") == feed)
+    ingest = I.Ingest(t, scope)
     if from_date is None or to_date is None:
-        dates = M.snapshot_dates(M.derived_market(t).available, feed).collect()[0]
+        dates = M.snapshot_dates(ingest.deduplicated, feed).collect()[0]
         from_date = from_date or dates["first"]
         to_date = to_date or dates["last"]
-    return M.market_price_changes(I.ingest_market(t), feed, _date(from_date), _date(to_date))
+    return M.market_price_changes(ingest.snapshots, feed, _date(from_date), _date(to_date))
 
 
 # Configuration lookups ------------------------------------------------------
@@ -244,22 +231,6 @@ def bonus_bands(spark: SparkSession, tables_dir: str, bonuscalculation1_id: int
     return _drop_runs(_step(spark, tables_dir, bonuscalculation1_id, as_of, own_provider, "bands")[1])
 
 
-def calculate_bonuses(spark: SparkSession, tables_dir: str, bonuscalculation1_id: int = DEFAULT_CALCULATION,
-                      as_of=DEFAULT_AS_OF, own_provider: str = DEFAULT_OWN_PROVIDER,
-                      margin_rule: str = "coded") -> DataFrame:
-    """Result rows of one calculation on one date; raises CalculationFailed
-    when the run has no snapshot or no internal cost row."""
-    calc = single_run(load_tables(spark, tables_dir), bonuscalculation1_id, as_of, own_provider, margin_rule)
-    check_run(calc)
-    return calc.results.select(*RESULT_COLUMNS)
-
-
-def calculate_bonuses_commented(spark: SparkSession, tables_dir: str, bonuscalculation1_id: int = DEFAULT_CALCULATION,
-                                as_of=DEFAULT_AS_OF, own_provider: str = DEFAULT_OWN_PROVIDER) -> DataFrame:
-    """As calculate_bonuses with the margin filter read as bonus_needed <= margin_cap."""
-    return calculate_bonuses(spark, tables_dir, bonuscalculation1_id, as_of, own_provider, margin_rule="commented")
-
-
 def bonus_to_match_best(spark: SparkSession, tables_dir: str, bonuscalculation1_id: int = DEFAULT_CALCULATION,
                         as_of=DEFAULT_AS_OF, own_provider: str = DEFAULT_OWN_PROVIDER) -> DataFrame:
     calc = single_run(load_tables(spark, tables_dir), bonuscalculation1_id, as_of, own_provider)
@@ -323,11 +294,6 @@ def export_all_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.export_rows(t.bonus_history, t.tariffs, t.campaigns)
 
 
-def export_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = load_tables(spark, tables_dir)
-    return X.export_csv_lines(X.export_rows(t.bonus_history, t.tariffs, t.campaigns))
-
-
 def unencodable_export_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return X.unencodable_export_values(X.export_rows(t.bonus_history, t.tariffs, t.campaigns))

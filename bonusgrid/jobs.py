@@ -10,14 +10,14 @@ return what it stored.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bonusgrid import schemas
-from bonusgrid.commands import DEFAULT_AS_OF, DEFAULT_CALCULATION, _date
+from bonusgrid.commands import DEFAULT_AS_OF, DEFAULT_CALCULATION, CalculationFailed, _date
 from bonusgrid.functions.feeds import feed_name
 from bonusgrid.operators.joins import checked_broadcast
 from bonusgrid.plans import config as C
@@ -46,12 +46,17 @@ class BonusStore:
 
     @cached_property
     def quarantine(self) -> SliceTable:
-        return SliceTable(self.spark, join_path(self.root, "quarantine"), schemas.QUARANTINE_STORED, ["delivery_id"])
+        return SliceTable(self.spark, join_path(self.root, "quarantine"), schemas.QUARANTINE_STORED,
+                          ["feed", "snapshot_date"], ["delivery_id"], ["delivered_at", "delivery_id"])
 
     @cached_property
     def results(self) -> SliceTable:
         return SliceTable(self.spark, join_path(self.root, "results"), schemas.BONUS_RESULTS, RESULT_SLICE)
 
+    @property
+    def arrivals_path(self) -> str:
+        return join_path(self.root, "arrivals")
+
     @property
     def billing_path(self) -> str:
         return join_path(self.root, "billing")
@@ -79,11 +84,36 @@ class BonusStore:
             return self.spark.createDataFrame([], "feed string, snapshot_date date, delivery_id bigint, rows bigint")
         return versions.where(F.col("rows") > 0).select("feed", "snapshot_date", "delivery_id", "rows")
 
-    def done_deliveries(self) -> DataFrame:
+    def rejects(self) -> DataFrame:
+        """The quarantine of the stored snapshots' deliveries."""
+        return self.quarantine.current().select(*schemas.REJECTS.fieldNames())
+
+    def arrivals(self) -> DataFrame:
+        """What each ingest run found of a delivery when it began: members and lines."""
+        return read_table_or_empty(self.spark, self.arrivals_path, schemas.ARRIVALS)
+
+    def ingested(self) -> DataFrame:
+        """Arrivals whose run committed its snapshot."""
         commits = self.snapshots.commits()
         if commits is None:
-            return self.spark.createDataFrame([], "delivery_id bigint")
-        return commits.select("delivery_id").distinct()
+            return self.arrivals().limit(0)
+        return self.arrivals().join(commits.select("delivery_id", "run"), ["delivery_id", "run"], "left_semi")
+
+    # Writing ---------------------------------------------------------------
+    def write_ingest(self, ingest: Ingest, versions: DataFrame, run_id: int, compression: str = "gzip") -> None:
+        """Store the quarantine and the snapshots of an ingest and commit them for
+        every slice of ``versions`` (feed, snapshot_date, delivery_id, delivered_at).
+
+        The stored quarantine then tells which members to keep out, so lines are
+        parsed once for the quarantine and once for the snapshots."""
+        files = ingest.feed_files
+        members = ingest.current_members.select("file_id", "feed", "snapshot_date", "delivery_id")
+        self.quarantine.write(ingest.rejects.join(checked_broadcast(members, bounded_by=files), "file_id"), versions, run_id)
+        rejected = self.quarantine.read_all().where(F.col("run") == run_id)
+        snapshots = replace(ingest, known_rejects=rejected).snapshots
+        slices = versions.select("feed", "snapshot_date", "delivery_id")
+        self.snapshots.write(snapshots.join(checked_broadcast(slices, bounded_by=files), ["feed", "snapshot_date"]),
+                             versions, run_id, compression=compression)
 
     def result_history(self, base: DataFrame | None = None) -> DataFrame:
         """Stored results: ``base`` (earlier history) with committed slices replaced."""
@@ -108,37 +138,56 @@ def new_store(spark: SparkSession, name: str = "store") -> BonusStore:
 
 # Ingest -----------------------------------------------------------------------
 
-def run_ingest(tables: Tables, store: BonusStore, compression: str = "gzip", scope: DataFrame | None = None) -> int:
-    """Ingest every current delivery not yet in the store: write its snapshot
-    (gzip Parquet by feed and Berlin date) and quarantine, then commit.
-
-    A delivery is committed even when it yields no rows, so a later delivery
-    with nothing usable still replaces (empties) its snapshot. Returns the
-    number of deliveries ingested. ``scope`` limits the ingest to some
-    (feed, snapshot_date) pairs, e.g. those a day's calculations read."""
-    spark = tables.spark
-    deliveries = delivery_business_date(tables.feed_files)
-    pending = deliveries.where(~F.col("superseded")).join(store.done_deliveries(), "delivery_id", "left_anti")
+def count_arrivals(tables: Tables, scope: DataFrame | None = None) -> DataFrame:
+    """Members and lines received so far of every delivery that no later one
+    supersedes, optionally only for the (feed, snapshot_date) pairs of ``scope``."""
+    files = tables.feed_files
+    current = delivery_business_date(files).where(~F.col("superseded")).select(
+        "delivery_id", feed_name(F.col("archive")).alias("feed"), "snapshot_date", "delivered_at")
     if scope is not None:
-        pending = pending.withColumn("feed", feed_name(F.col("archive"))).join(
-            checked_broadcast(scope.select("feed", "snapshot_date").distinct()), ["feed", "snapshot_date"], "left_semi"
-        ).drop("feed")
-    pending_rows = pending.select("delivery_id", "archive", "delivered_at", "snapshot_date").collect()
-    if not pending_rows:
-        return 0
-    pending_ids = spark.createDataFrame([(r["delivery_id"],) for r in pending_rows], "delivery_id bigint")
-    files = tables.feed_files.join(checked_broadcast(pending_ids), "delivery_id", "left_semi")
-    ing = Ingest(tables.with_table("feed_files", files))
-    run_id = new_run_id()
-    quarantine = ing.rejects.join(checked_broadcast(files.select("file_id", "delivery_id")), "file_id")
-    store.quarantine.write(quarantine, pending_ids, run_id)
-    snap = ing.snapshots.join(checked_broadcast(ing.current_members.select("feed", "snapshot_date", "delivery_id").distinct()),
-                              ["feed", "snapshot_date"])
-    versions = pending.select(
-        feed_name(F.col("archive")).alias("feed"), "snapshot_date", "delivery_id", "delivered_at"
+        current = current.join(checked_broadcast(scope.select("feed", "snapshot_date").distinct()),
+                               ["feed", "snapshot_date"], "left_semi")
+    members = files.select("delivery_id", "file_id").join(checked_broadcast(current.select("delivery_id")), "delivery_id")
+    lines = tables.feed_lines.select("file_id").join(checked_broadcast(members), "file_id")
+    return (
+        current.join(members.groupBy("delivery_id").agg(F.count("*").alias("members")), "delivery_id")
+        .join(lines.groupBy("delivery_id").agg(F.count("*").alias("lines")), "delivery_id", "left")
+        .select("delivery_id", "feed", "snapshot_date", "delivered_at", "members",
+                F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))
     )
-    store.snapshots.write(snap, versions, run_id, compression=compression)
-    return len(pending_rows)
+
+
+def run_ingest(tables: Tables, store: BonusStore, compression: str = "gzip", scope: DataFrame | None = None) -> int:
+    """Ingest every current delivery that is new to the store or has grown since:
+    write its snapshot (gzip Parquet by feed and Berlin date) and quarantine, then
+    commit.
+
+    What has arrived is counted before it is read, so members and lines that come
+    in meanwhile lead to another ingest of their delivery next time. A delivery is
+    committed even when it yields no rows, so a later delivery with nothing usable
+    still replaces (empties) its snapshot. Returns the number of deliveries
+    ingested. ``scope`` limits the ingest to some (feed, snapshot_date) pairs, e.g.
+    those a day's calculations read."""
+    run_id = new_run_id()
+    seen = ["delivery_id", "members", "lines"]
+    grown = count_arrivals(tables, scope).join(store.ingested().select(*seen), seen, "left_anti")
+    append_table(grown.withColumn("run", F.lit(run_id).cast("bigint")), store.arrivals_path)
+    pending = store.arrivals().where(F.col("run") == run_id)
+    count = pending.count()
+    if count:
+        files = tables.feed_files.join(checked_broadcast(pending.select("delivery_id")), "delivery_id", "left_semi")
+        store.write_ingest(Ingest(tables.with_table("feed_files", files)), pending, run_id, compression)
+    return count
+
+
+def ingest_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The market snapshots that an ingest of every delivery stores."""
+    return _ingested_store(spark, load_tables(spark, tables_dir), "market").market().snapshots
+
+
+def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine that an ingest of every delivery stores."""
+    return _ingested_store(spark, load_tables(spark, tables_dir), "rejects").rejects()
 
 
 def ingest_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,6 +242,27 @@ def _ingested_store(spark: SparkSession, t: Tables, name: str, runs: DataFrame |
     return store
 
 
+def calculate_bonuses(spark: SparkSession, tables_dir: str, bonuscalculation1_id: int = DEFAULT_CALCULATION,
+                      as_of=DEFAULT_AS_OF, own_provider: str = DEFAULT_OWN_PROVIDER,
+                      margin_rule: str = "coded") -> DataFrame:
+    """Calculate, store and bill one calculation for one date; return its stored
+    rows. Raises CalculationFailed without a snapshot or an internal cost row."""
+    t = load_tables(spark, tables_dir)
+    runs = C.runs_for(t, [_date(as_of)], [bonuscalculation1_id])
+    store = _ingested_store(spark, t, "calculation", runs)
+    run_calculations(t, store, runs, own_provider=own_provider, margin_rule=margin_rule)
+    failed = store.failures().first()
+    if failed:
+        raise CalculationFailed(failed["reason"])
+    return store.result_history()
+
+
+def calculate_bonuses_commented(spark: SparkSession, tables_dir: str, bonuscalculation1_id: int = DEFAULT_CALCULATION,
+                                as_of=DEFAULT_AS_OF, own_provider: str = DEFAULT_OWN_PROVIDER) -> DataFrame:
+    """As calculate_bonuses with the margin filter read as bonus_needed <= margin_cap."""
+    return calculate_bonuses(spark, tables_dir, bonuscalculation1_id, as_of, own_provider, margin_rule="commented")
+
+
 def calculate_all(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                   own_provider: str = DEFAULT_OWN_PROVIDER) -> DataFrame:
     """Every calculation for one business date; failing calculations are
@@ -273,31 +343,47 @@ def calculate_restart(spark: SparkSession, tables_dir: str, bonuscalculation1_id
 
 # Export -----------------------------------------------------------------------
 
-def run_export(store: BonusStore, history: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """Write every campaign's export files and archive; return the bundle rows
-    and the delivery manifest."""
-    rows = X.export_rows(history, tables.tariffs, tables.campaigns)
-    lines = X.export_csv_lines(rows)
-    bundles = X.write_bundles(lines, X.latest_dates(history.where("bonuscampaign_id is not null"), ["bonuscampaign_id"]),
-                              store.exports_path)
-    bundles_path = join_path(store.root, "bundles")
-    bundles.write.mode("overwrite").parquet(bundles_path)
-    stored = tables.spark.read.schema(schemas.BUNDLES).parquet(bundles_path)
-    manifest_path = join_path(store.root, "manifest")
-    X.delivery_manifest(stored, tables.campaigns, tables.recipients).write.mode("overwrite").parquet(manifest_path)
-    return stored, tables.spark.read.parquet(manifest_path)
+@dataclass
+class Export:
+    """What one export run stored: the files' lines, the archives, the manifest."""
+
+    lines: DataFrame
+    bundles: DataFrame
+    manifest: DataFrame
+
+
+def run_export(store: BonusStore, history: DataFrame, tables: Tables) -> Export:
+    """Write every campaign's export files and archive, and store what was
+    written in a new folder of this run."""
+    folder = join_path(store.root, "export_runs", str(new_run_id()))
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(join_path(folder, name))
+        return tables.spark.read.schema(df.schema).parquet(join_path(folder, name))
+
+    lines = keep(X.export_csv_lines(X.export_rows(history, tables.tariffs, tables.campaigns)), "lines")
+    campaigns = X.latest_dates(history.where("bonuscampaign_id is not null"), ["bonuscampaign_id"])
+    bundles = keep(X.write_bundles(lines, campaigns, store.exports_path), "bundles")
+    manifest = keep(X.delivery_manifest(bundles, tables.campaigns, tables.recipients), "manifest")
+    return Export(lines, bundles, manifest)
+
+
+def export_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of every export file that was written."""
+    t = load_tables(spark, tables_dir)
+    return run_export(new_store(spark, "csv"), t.bonus_history, t).lines
 
 
 def export_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     store = new_store(spark, "export")
-    return run_export(store, t.bonus_history, t)[0]
+    return run_export(store, t.bonus_history, t).bundles
 
 
 def delivery_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     store = new_store(spark, "manifest")
-    return run_export(store, t.bonus_history, t)[1]
+    return run_export(store, t.bonus_history, t).manifest
 
 
 def run_daily(tables: Tables, store: BonusStore, as_of: dt.date, base_history: DataFrame) -> DataFrame:
@@ -306,8 +392,8 @@ def run_daily(tables: Tables, store: BonusStore, as_of: dt.date, base_history: D
     run_ingest(tables, store)
     run_calculations(tables, store, C.runs_for(tables, [as_of]))
     history = store.result_history(base=base_history)
-    bundles, manifest = run_export(store, history, tables)
-    return bundles.join(manifest.select("bonuscampaign_id", "recipients", "subject"), "bonuscampaign_id", "left").select(
+    export = run_export(store, history, tables)
+    return export.bundles.join(export.manifest.select("bonuscampaign_id", "recipients", "subject"), "bonuscampaign_id", "left").select(
         "bonuscampaign_id", "path", "rows", "recipients", "subject"
     )
 

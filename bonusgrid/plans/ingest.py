@@ -24,6 +24,7 @@ from bonusgrid import schemas
 from bonusgrid.functions import feeds as FF
 from bonusgrid.operators.dedup import dedup_first
 from bonusgrid.operators.joins import checked_broadcast
+from bonusgrid.session import shared_dir
 from bonusgrid.sources.feed import classified_lines, member_header_binding
 from bonusgrid.sources.tables import Tables
 
@@ -33,10 +34,11 @@ MARKET_KEY = ["consumption", "zip", "city", "rank"]
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a result that several branches read, in the session's
     checkpoint folder (shared storage on a cluster, so it survives executor
-    loss). Without a checkpoint folder the plan is returned unchanged."""
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        return df
+    loss)."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
 SNAPSHOT_KEY = ["feed", "snapshot_date"]
 
 
@@ -72,6 +74,9 @@ class Ingest:
     # Optional (feed, snapshot_date) pairs to ingest; members of other
     # snapshots are dropped before any line is read.
     scope: DataFrame | None = None
+    # Members already known to hold a malformed line (``file_id``), e.g. from a
+    # stored quarantine; found by reading the lines when None.
+    known_rejects: DataFrame | None = None
 
     @cached_property
     def feed_files(self) -> DataFrame:
@@ -110,6 +115,8 @@ class Ingest:
     @cached_property
     def rejected_by_lines(self) -> DataFrame:
         """Current members holding at least one malformed line (one row each)."""
+        if self.known_rejects is not None:
+            return self.known_rejects.select("file_id").distinct()
         return self.current_lines.where(F.col("reason").isNotNull()).select("file_id").distinct()
 
     @cached_property
@@ -204,14 +211,6 @@ class Ingest:
         )
 
 
-def ingest_market(tables: Tables) -> DataFrame:
-    return Ingest(tables).snapshots
-
-
-def ingest_rejects(tables: Tables) -> DataFrame:
-    return Ingest(tables).rejects
-
-
 def feed_line_fields(tables: Tables) -> DataFrame:
     return Ingest(tables).line_fields
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bonusgrid.plans.calculate import DEFAULT_OWN_PROVIDER, Market
-from bonusgrid.plans.ingest import Ingest, MARKET_KEY, SNAPSHOT_KEY
+from bonusgrid.functions.feeds import feed_name
+from bonusgrid.plans.ingest import Ingest, MARKET_KEY, SNAPSHOT_KEY, delivery_business_date
 from bonusgrid.operators.joins import checked_broadcast, join_null_safe
 from bonusgrid.sources.tables import Tables
 
@@ -107,6 +108,12 @@ def run_scope(runs: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def delivered_dates(tables: Tables) -> DataFrame:
+    """The (feed, snapshot_date) pairs that deliveries exist for."""
+    return delivery_business_date(tables.feed_files).where(~F.col("superseded")).select(
+        feed_name(F.col("archive")).alias("feed"), "snapshot_date")
+
+
 def snapshot_dates(snapshots_available: DataFrame, feed: str) -> DataFrame:
     return snapshots_available.where(F.col("feed") == feed).agg(
         F.min("snapshot_date").alias("first"), F.max("snapshot_date").alias("last")

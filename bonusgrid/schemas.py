@@ -112,5 +112,8 @@ BUNDLES = _schema(
 
 # Stored forms: the version columns a store keeps beside the data.
 SNAPSHOT_STORED = StructType(list(SNAPSHOT.fields) + [StructField("delivery_id", L, True)])
-QUARANTINE_STORED = StructType(list(REJECTS.fields) + [StructField("delivery_id", L, True)])
+QUARANTINE_STORED = StructType(list(REJECTS.fields) + list(_schema(("feed", S), ("snapshot_date", DT), ("delivery_id", L))))
+ARRIVALS = _schema(
+    ("delivery_id", L), ("feed", S), ("snapshot_date", DT), ("delivered_at", TS), ("members", L), ("lines", L), ("run", L),
+)
 FAILURES_STORED = _schema(("bonuscalculation1_id", L), ("as_of", DT), ("reason", S), ("run", L))

@@ -33,18 +33,9 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return clean_doubles(df.select([f.name for f in schema.fields]))
 
 
-# Tables whose rows are parsed in the JVM, so their scan should use every core.
-SPREAD_TABLES = {"feed_lines"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cores when it yields fewer partitions than
-    there are cores (a few large files that Parquet cannot split). Many
-    splittable files, the normal case at scale, pass unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+# Session setting, off by default: deal feed lines over this many partitions as
+# they are read. For files with few row groups, which Spark cannot split.
+LINE_PARTITIONS = "spark.bonusgrid.feedLines.partitions"
 
 
 @dataclass
@@ -63,7 +54,8 @@ class Tables:
         if name in self.overrides:
             return self.overrides[name]
         df = read_table(self.spark, join_path(self.root, f"{name}.parquet"), schemas.TABLE_SCHEMAS[name])
-        return spread(df) if name in SPREAD_TABLES else df
+        partitions = self.spark.conf.get(LINE_PARTITIONS, None) if name == "feed_lines" else None
+        return df.repartition(int(partitions)) if partitions else df
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         merged = dict(self.overrides)
