@@ -16,6 +16,7 @@ from bonusgrid.plans import config as C
 from bonusgrid.plans import export as X
 from bonusgrid.plans import ingest as I
 from bonusgrid.plans import market as M
+from bonusgrid.plans import insights
 from bonusgrid.plans import quality as Q
 from bonusgrid.plans.calculate import DEFAULT_OWN_PROVIDER, Calculation
 from bonusgrid.plans.config import RUN_KEYS
@@ -223,7 +224,7 @@ def margin_candidates(spark: SparkSession, tables_dir: str, bonuscalculation1_id
 
 def winner_per_key(spark: SparkSession, tables_dir: str, bonuscalculation1_id: int = DEFAULT_CALCULATION,
                    as_of=DEFAULT_AS_OF, own_provider: str = DEFAULT_OWN_PROVIDER) -> DataFrame:
-    return _drop_runs(_step(spark, tables_dir, bonuscalculation1_id, as_of, own_provider, "winners")[1])
+    return _drop_runs(_step(spark, tables_dir, bonuscalculation1_id, as_of, own_provider, "winners")[1]).drop("best_rank")
 
 
 def bonus_bands(spark: SparkSession, tables_dir: str, bonuscalculation1_id: int = DEFAULT_CALCULATION,
@@ -294,6 +295,12 @@ def export_all_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.export_rows(t.bonus_history, t.tariffs, t.campaigns)
 
 
+def export_release_check(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Bonuses in the newest results that contradict each other or that tariffs and places no longer support."""
+    t = load_tables(spark, tables_dir)
+    return insights.export_release_check(X.latest_results(t.bonus_history), t, _date(as_of))
+
+
 def unencodable_export_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return X.unencodable_export_values(X.export_rows(t.bonus_history, t.tariffs, t.campaigns))

@@ -10,6 +10,7 @@ return what it stored.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -22,6 +23,7 @@ from bonusgrid.functions.feeds import feed_name
 from bonusgrid.operators.joins import checked_broadcast
 from bonusgrid.plans import config as C
 from bonusgrid.plans import export as X
+from bonusgrid.plans import insights
 from bonusgrid.plans.calculate import DEFAULT_OWN_PROVIDER, RESULT_COLUMNS, Calculation, Market
 from bonusgrid.plans.config import RUN_KEYS
 from bonusgrid.plans.ingest import Ingest, delivery_business_date
@@ -341,6 +343,43 @@ def calculate_restart(spark: SparkSession, tables_dir: str, bonuscalculation1_id
                          & (F.col("date_calculated") == F.lit(_date(as_of))))
 
 
+# Insights ---------------------------------------------------------------------
+
+def _calculation(spark: SparkSession, tables_dir: str, as_of, own_provider: str) -> Calculation:
+    """Every calculation of a date over freshly stored snapshots; its results aren't stored."""
+    t = load_tables(spark, tables_dir)
+    runs = C.runs_for(t, [_date(as_of)])
+    return Calculation(t, _ingested_store(spark, t, "insights", runs).market(), runs, own_provider)
+
+
+def bonus_explain(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                  own_provider: str = DEFAULT_OWN_PROVIDER) -> DataFrame:
+    """The competitor offer that each bonus of a date answers."""
+    return insights.bonus_explain(_calculation(spark, tables_dir, as_of, own_provider))
+
+
+def market_reach(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                 own_provider: str = DEFAULT_OWN_PROVIDER) -> DataFrame:
+    """Households at each market position, with and without the bonuses of a date."""
+    return insights.market_reach(_calculation(spark, tables_dir, as_of, own_provider))
+
+
+def cap_scenarios(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, own_provider: str = DEFAULT_OWN_PROVIDER,
+                  factors: Sequence[float] = (0.5, 0.75, 1.0, 1.25, 1.5)) -> DataFrame:
+    """What a date's calculations would pay if their bonus caps were multiplied by each factor."""
+    calc = _calculation(spark, tables_dir, as_of, own_provider)
+    return insights.cap_scenarios(calc.tables, calc.market, calc.runs, factors, own_provider)
+
+
+def offer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price history of all market offers, stored as a table partitioned by feed."""
+    store = _ingested_store(spark, load_tables(spark, tables_dir), "history")
+    path = join_path(store.root, "offer_history")
+    history = insights.offer_history(store.market())
+    history.write.partitionBy("feed").parquet(path)
+    return spark.read.schema(history.schema).parquet(path).select(*history.columns)
+
+
 # Export -----------------------------------------------------------------------
 
 @dataclass

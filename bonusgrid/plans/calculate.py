@@ -117,14 +117,15 @@ class Calculation:
         so keeping the first row per market key (step 1) is already done upstream.
         """
         snap = self.market.snapshots.select(
-            "feed", "snapshot_date", "consumption", "zip", "city", "rank", "provider", "priceSumNet"
+            "feed", "snapshot_date", "consumption", "zip", "city", "rank", "provider", "priceSumNet", "tariffName",
+            "NCbonus", "Ibonus",
         )
         runs = checked_broadcast(self.runs_with_snapshot.where(F.col("snapshot_date").isNotNull()).select(
             *RUN_KEYS, "feed", "snapshot_date"
         ))
         return snap.join(runs, ["feed", "snapshot_date"]).where(
             ~F.col("provider").eqNullSafe(F.lit(self.own_provider))
-        ).select(*RUN_KEYS, "consumption", "zip", "city", "rank", "provider", "priceSumNet")
+        ).drop("feed", "snapshot_date")
 
     # Step 3 --------------------------------------------------------------
     @cached_property
@@ -244,12 +245,12 @@ class Calculation:
     # Steps 24-26 ---------------------------------------------------------
     def _best_rank_flag(self, df: DataFrame) -> DataFrame:
         w = Window.partitionBy(*RUN_KEYS, *KEY)
-        return df.withColumn("__min_rank", F.min("rank").over(w))
+        return df.withColumn("best_rank", F.min("rank").over(w))
 
     @cached_property
     def best_rank_candidates(self) -> DataFrame:
         df = self._best_rank_flag(self.candidates)
-        return df.where(F.col("rank") == F.col("__min_rank")).drop("__min_rank")
+        return df.where(F.col("rank") == F.col("best_rank")).drop("best_rank")
 
     def _margin_test(self):
         if self.margin_rule == "commented":
@@ -263,10 +264,11 @@ class Calculation:
     @cached_property
     def winners(self) -> DataFrame:
         """Distinct union of best-rank and margin candidates; per KEY the lowest
-        bonus_needed, then the lowest rank, ties kept; nc trimmed to the need."""
+        bonus_needed, then the lowest rank, ties kept; nc trimmed to the need.
+        ``best_rank`` is the best rank among all candidates of the KEY."""
         df = self._best_rank_flag(self.candidates)
-        keep = (F.col("rank") == F.col("__min_rank")) | ((F.col("rank") <= F.col("lowest_rank")) & self._margin_test())
-        union = df.where(keep).drop("__min_rank").distinct()
+        keep = (F.col("rank") == F.col("best_rank")) | ((F.col("rank") <= F.col("lowest_rank")) & self._margin_test())
+        union = df.where(keep).distinct()
         w = Window.partitionBy(*RUN_KEYS, *KEY)
         best = union.withColumn("__best", F.min(F.struct("bonus_needed", "rank")).over(w))
         won = best.where(
@@ -276,12 +278,16 @@ class Calculation:
 
     # Steps 28-29 ---------------------------------------------------------
     @cached_property
-    def bands(self) -> DataFrame:
-        closed = close_bands(
+    def closed_winners(self) -> DataFrame:
+        """The winners with the ends of their bands."""
+        return close_bands(
             self.winners, RUN_KEYS + ["pid", "zip", "city"], "consumption_from", "consumption_until",
             tie_order=["consumption_until", "nc", "ib"],
         )
-        return closed.select(*RUN_KEYS, *BAND_COLUMNS)
+
+    @cached_property
+    def bands(self) -> DataFrame:
+        return self.closed_winners.select(*RUN_KEYS, *BAND_COLUMNS)
 
     @cached_property
     def results(self) -> DataFrame:
@@ -290,10 +296,3 @@ class Calculation:
         return self.bands.join(camp, RUN_KEYS).select(
             *BAND_COLUMNS, "bonuscampaign_id", "bonuscalculation1_id", F.col("as_of").alias("date_calculated")
         )
-
-    def result_counts(self) -> DataFrame:
-        """Rows stored per successful run, zero included."""
-        counts = self.results.groupBy("bonuscalculation1_id", F.col("date_calculated").alias("as_of")).count()
-        return self.good_runs.select(*RUN_KEYS, "suffix").join(counts, RUN_KEYS, "left").select(
-            *RUN_KEYS, "suffix", F.coalesce("count", F.lit(0)).cast("bigint").alias("amount")
-        )

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from bonusgrid import commands
-from bonusgrid.plans import config, export, ingest, quality
+from bonusgrid.plans import config, export, ingest, insights, quality
 from bonusgrid.schemas import TABLE_SCHEMAS
 from tests.conftest import rows_of, spark_rows
 
@@ -21,6 +21,7 @@ CASES = {
     "pid_fanout": (commands.pid_fanout, quality.PID_FANOUT_SQL),
     "place_collection_fanout": (commands.place_collection_fanout, quality.PLACE_COLLECTION_FANOUT_SQL),
     "rule_band_gaps": (commands.rule_band_gaps, quality.RULE_BAND_GAPS_SQL),
+    "export_release_check": (commands.export_release_check, insights.EXPORT_RELEASE_CHECK_SQL),
     "latest_results": (commands.latest_results, export.LATEST_RESULTS_SQL),
     "latest_results_per_calculation": (commands.latest_results_per_calculation,
                                        export.LATEST_RESULTS_PER_CALCULATION_SQL),
