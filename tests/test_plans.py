@@ -1,9 +1,10 @@
 """Plan checks: the calculation stays JVM-side and never pairs rows blindly."""
 
 from bonusgrid import commands
+from bonusgrid.jobs import new_store, run_ingest
 from bonusgrid.operators.joins import BROADCAST_LIMIT_BYTES, estimated_size
 from bonusgrid.plans import config as C
-from bonusgrid.plans.calculate import Calculation, Market
+from bonusgrid.plans.calculate import Calculation
 from bonusgrid.plans.market import derived_market, run_scope
 from bonusgrid.sources.tables import load_tables
 
@@ -25,12 +26,10 @@ def test_configuration_lookup_reads_no_feed_lines(spark, small):
 def test_market_is_not_shuffled_to_meet_its_runs(spark, small):
     """The few runs are sent to the market; a shuffle on its feed and date would put a
     whole snapshot into one task."""
-    t = load_tables(spark, small)
+    t, store = load_tables(spark, small), new_store(spark)
     runs = C.runs_for(t, [commands.DEFAULT_AS_OF])
-    snapshots = spark.range(10).selectExpr(
-        "'f' AS feed", "current_date() AS snapshot_date", "id AS consumption", "'z' AS zip", "'c' AS city", "id AS rank",
-        "'p' AS provider", "1.0D AS priceSumNet")
-    calc = Calculation(t, Market(snapshots, snapshots.select("feed", "snapshot_date").distinct()), runs)
+    run_ingest(t, store, scope=run_scope(runs))
+    calc = Calculation(t, store.market(), runs)
     plan = calc.offers._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
