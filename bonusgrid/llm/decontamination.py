@@ -19,12 +19,15 @@ from bonusgrid.llm.common import binary_values, plain_words
 SHINGLE_WORDS = 5
 PASSAGE_WORDS = 128
 PART_WORDS = 48
-BLOCK_PARTS = 32
-INDEX_BYTES = 4 << 20
+BLOCK_PARTS = 4
+CHUNK_PASSAGES = 64
+INDEX_BYTES = 1 << 20
 K1, B = 1.2, 0.75
 
 MATCHES = ("array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double, "
            "first_word: long>>")
+
+
 def shingles(tokens: list[bytes]) -> set[tuple[bytes, ...]]:
     """Runs of five words; the whole sequence if it is shorter."""
     if len(tokens) < SHINGLE_WORDS:
@@ -80,45 +83,40 @@ class BenchmarkIndex:
         index.block_max = np.zeros((len(index.terms), blocks), np.float32)
         for t, (where, impact) in enumerate(index.postings):
             np.maximum.at(index.block_max[t], where // BLOCK_PARTS, impact)
-        # The most frequent terms that together can't bring any part to half the
-        # threshold: a passage needs the rest of it from the other, essential terms.
-        common, index.bound = np.zeros(len(parts)), np.zeros(len(index.terms) + 1)
-        index.bound[:-1] = index.block_max.max(axis=1, initial=0)
-        for t in sorted(range(len(index.terms)), key=lambda t: -len(index.postings[t][0])):
-            where, impact = index.postings[t]
-            if (common[where] + impact).max() >= threshold / 2:
-                break
-            common[where] += impact
-            index.bound[t] = 0
-        index.needed = threshold - common.max(initial=0) - 1e-6
         return index
 
     def candidates(self, tokens: list[bytes]) -> dict[int, tuple[float, int]]:
         """Items of which a passage reaches the threshold, with their best score
         and the first word of that passage.
 
-        Passages of ``PASSAGE_WORDS`` words overlap by half. Upper bounds rule
-        out passages first, then blocks of parts; only what is left is scored.
+        Passages of ``PASSAGE_WORDS`` words overlap by half. A block of parts is
+        skipped if the block maxima of a passage's terms can't add up to the
+        threshold; only what is left is scored. Long texts are read in chunks.
         """
         ids = np.fromiter(map(self.terms.get, tokens, repeat(-1)), np.int64, len(tokens))
-        sums = np.concatenate([[0.0], np.cumsum(self.bound[ids])])
-        starts = np.arange(0, max(len(tokens) - PASSAGE_WORDS // 2, 1), PASSAGE_WORDS // 2)
-        ends = np.minimum(starts + PASSAGE_WORDS, len(tokens))
+        step = PASSAGE_WORDS // 2
+        count = max(-(-len(tokens) // step) - 1, 1)
         best: dict[int, tuple[float, int]] = {}
-        for start, end in zip(starts[sums[ends] - sums[starts] >= self.needed].tolist(),
-                              ends[sums[ends] - sums[starts] >= self.needed].tolist()):
-            query = np.unique(ids[start:end])
-            query = query[query >= 0]
-            live = self.block_max[query].sum(axis=0) >= self.threshold - 1e-4
-            if not live.any():
+        for first in range(0, count, CHUNK_PASSAGES):
+            last = min(first + CHUNK_PASSAGES, count)
+            known = np.flatnonzero(ids[first * step: (last + 1) * step] >= 0) + first * step
+            # A word lies in the passage that begins with its half and in the one before.
+            passage = np.concatenate([known // step, known // step - 1])
+            pairs = np.unique((passage * len(self.terms) + np.tile(ids[known], 2))[(passage >= first) & (passage < last)])
+            if not len(pairs):
                 continue
-            where = np.concatenate([self.postings[t][0] for t in query])
-            impact = np.concatenate([self.postings[t][1] for t in query])
-            kept = live[where // BLOCK_PARTS]
-            scores = np.bincount(where[kept], impact[kept])
-            for part in np.flatnonzero(scores >= self.threshold).tolist():
-                key = self.part_items[part]
-                best[key] = max(best.get(key, (0.0, 0)), (float(scores[part]), start), key=lambda b: b[0])
+            passage, term = np.divmod(pairs, len(self.terms))
+            heads = np.flatnonzero(np.diff(passage, prepend=-1))
+            live = np.add.reduceat(self.block_max[term], heads, axis=0) >= self.threshold - 1e-4
+            for k in np.flatnonzero(live.any(axis=1)).tolist():
+                query = term[heads[k]: heads[k + 1] if k + 1 < len(heads) else None]
+                where = np.concatenate([self.postings[t][0] for t in query])
+                impact = np.concatenate([self.postings[t][1] for t in query])
+                kept = live[k][where // BLOCK_PARTS]
+                scores = np.bincount(where[kept], impact[kept])
+                for part in np.flatnonzero(scores >= self.threshold).tolist():
+                    key, start = self.part_items[part], int(passage[heads[k]]) * step
+                    best[key] = max(best.get(key, (0.0, 0)), (float(scores[part]), start), key=lambda b: b[0])
         return best
 
     def matches(self, text: bytes, overlap: float) -> list[tuple]:
