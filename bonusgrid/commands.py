@@ -78,19 +78,20 @@ def feed_delivery_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Market monitoring ----------------------------------------------------------
 
 def competitor_best_offer(spark: SparkSession, tables_dir: str, own_provider: str = DEFAULT_OWN_PROVIDER) -> DataFrame:
-    return M.competitor_best_offer(I.Ingest(load_tables(spark, tables_dir)).snapshots, own_provider)
+    return M.competitor_best_offer(
+        I.Ingest(load_tables(spark, tables_dir)).first_offers("provider", "tariffName", "priceSumNet"), own_provider)
 
 
 def provider_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.provider_positions(I.Ingest(load_tables(spark, tables_dir)).snapshots)
+    return M.provider_positions(I.Ingest(load_tables(spark, tables_dir)).first_offers("provider"))
 
 
 def market_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.market_price_quantiles(I.Ingest(load_tables(spark, tables_dir)).snapshots)
+    return M.market_price_quantiles(I.Ingest(load_tables(spark, tables_dir)).first_offers("priceSumNet"))
 
 
 def distinct_places_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.distinct_places_approx(I.Ingest(load_tables(spark, tables_dir)).snapshots)
+    return M.distinct_places_approx(I.Ingest(load_tables(spark, tables_dir)).first_offers("provider"))
 
 
 def market_price_changes(spark: SparkSession, tables_dir: str, feed: str = "Strom_Privat",
@@ -99,12 +100,14 @@ def market_price_changes(spark: SparkSession, tables_dir: str, feed: str = "Stro
     first and last); the two dates are read from the feed's delivery log."""
     t = load_tables(spark, tables_dir)
     scope = M.delivered_dates(t).where(F.col("feed") == feed)
-    ingest = I.Ingest(t, scope)
+    if from_date is not None and to_date is not None:
+        scope = scope.where(F.col("snapshot_date").isin(_date(from_date), _date(to_date)))
+    offers = I.cut_lineage(I.Ingest(t, scope).first_offers("priceSumNet"))
     if from_date is None or to_date is None:
-        dates = M.snapshot_dates(ingest.deduplicated, feed).collect()[0]
+        dates = M.snapshot_dates(offers, feed).collect()[0]
         from_date = from_date or dates["first"]
         to_date = to_date or dates["last"]
-    return M.market_price_changes(ingest.snapshots, feed, _date(from_date), _date(to_date))
+    return M.market_price_changes(offers, feed, _date(from_date), _date(to_date))
 
 
 # Configuration lookups ------------------------------------------------------
@@ -145,8 +148,7 @@ def internal_cost_pick(spark: SparkSession, tables_dir: str, bonuscalculation1_i
 def snapshot_select(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = load_tables(spark, tables_dir)
     runs = C.runs_for(t, [_date(as_of)])
-    market = M.derived_market(t, M.run_scope(runs))
-    return C.snapshot_choice(market.available, runs).select("feed", "snapshot_date")
+    return C.snapshot_choice(I.Ingest(t, M.run_scope(runs)).available, runs).select("feed", "snapshot_date")
 
 
 # Calculation steps ----------------------------------------------------------
@@ -253,7 +255,7 @@ def uncovered_places(spark: SparkSession, tables_dir: str, bonuscalculation1_id:
 def calculation_preflight(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = load_tables(spark, tables_dir)
     runs = C.runs_for(t, [_date(as_of)])
-    return Q.calculation_preflight(Calculation(t, M.derived_market(t, M.run_scope(runs)), runs))
+    return Q.calculation_preflight(Calculation(t, M.Market(None, I.Ingest(t, M.run_scope(runs)).available), runs))
 
 
 def rule_band_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,11 +61,12 @@ RESULT_COLUMNS = BAND_COLUMNS + ["bonuscampaign_id", "bonuscalculation1_id", "da
 class Market:
     """Market snapshots a calculation reads.
 
-    ``snapshots`` has (feed, snapshot_date) and the snapshot columns;
+    ``snapshots`` has (feed, snapshot_date) and the snapshot columns, or is None
+    where a calculation's inputs are only looked up;
     ``available`` lists the (feed, snapshot_date) pairs that exist.
     """
 
-    snapshots: DataFrame
+    snapshots: DataFrame | None
     available: DataFrame
 
 

@@ -159,6 +159,17 @@ class Ingest:
         good = lines.where(~F.col("blank") & F.col("reason").isNull())
         return good.select(*schemas.LINE_FIELD_COLUMNS).dropDuplicates(["file_id", "line_no"])
 
+    def first_offers(self, *columns: str) -> DataFrame:
+        """One row per snapshot and market key, the first by member, then line,
+        with only the ``columns`` asked for: no others are shuffled."""
+        rows = self.accepted_lines.select(*SNAPSHOT_KEY, *MARKET_KEY, *columns, "member", "line_no")
+        return dedup_first(rows, SNAPSHOT_KEY + MARKET_KEY, order=["member", "line_no"])
+
+    @cached_property
+    def available(self) -> DataFrame:
+        """The (feed, snapshot_date) pairs with a snapshot: one accepted line is enough."""
+        return self.accepted_lines.select(*SNAPSHOT_KEY).distinct()
+
     @cached_property
     def deduplicated(self) -> DataFrame:
         """One row per snapshot and market key: the first by member, then line.
@@ -167,11 +178,8 @@ class Ingest:
         so it is checkpointed once to the shared checkpoint folder: the lines
         are parsed twice (verdict pass, data pass) instead of four times.
         """
-        rows = self.accepted_lines.select(
-            "feed", "snapshot_date", "archive", *[c for c in schemas.LINE_FIELD_COLUMNS if c not in ("file_id", "line_no")],
-            "member", "line_no", "file_id",
-        )
-        return cut_lineage(dedup_first(rows, SNAPSHOT_KEY + MARKET_KEY, order=["member", "line_no"]))
+        fields = [c for c in schemas.LINE_FIELD_COLUMNS if c not in ("line_no", *MARKET_KEY)]
+        return cut_lineage(self.first_offers("archive", *fields))
 
     @cached_property
     def date_stats(self) -> DataFrame:

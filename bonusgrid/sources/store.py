@@ -110,14 +110,18 @@ class SliceTable:
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
 
-    def current(self) -> DataFrame:
-        """Rows of the current version of every slice."""
+    def current(self, within: DataFrame | None = None) -> DataFrame:
+        """Rows of the current version of every slice, or only of the slices whose
+        values ``within`` lists, for some of the slice columns; others aren't read."""
         versions = self.current_versions()
         columns = [f.name for f in self.schema.fields]
         if versions is None:
             return self.spark.createDataFrame([], self.schema)
         keys = self.slice_columns + self.version_columns + [RUN_COLUMN]
-        live = checked_broadcast(versions.where(F.col("rows") > 0).select(*keys))
+        live = versions.where(F.col("rows") > 0).select(*keys)
+        if within is not None:
+            live = live.join(checked_broadcast(within.distinct()), within.columns, "left_semi")
+        live = checked_broadcast(live)
         return self.read_all().join(live, keys, "left_semi").select(*columns)
 
 

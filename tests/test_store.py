@@ -52,3 +52,12 @@ def test_replace_slices_keeps_other_rows_and_repeats(spark):
     assert [r.nc for r in out.where("bonuscalculation1_id = 5003").collect()] == [5.0]
     again = replace_slices(out, new, slices, ["date_calculated", "bonuscalculation1_id"])
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+
+
+def test_current_reads_only_the_slices_asked_for(spark):
+    store = BonusStore(spark, fresh_subdir(spark, "test-store"))
+    slices = spark.createDataFrame([(D, 5003), (D, 5010)], "date_calculated date, bonuscalculation1_id bigint")
+    store.results.write(rows(spark, 3).unionByName(rows(spark, 2, calc=5010)), slices)
+    some = store.results.current(within=slices.where("bonuscalculation1_id = 5010").select("bonuscalculation1_id"))
+    assert [r.bonuscalculation1_id for r in some.collect()] == [5010, 5010]
+    assert "dynamicpruning" in some._jdf.queryExecution().optimizedPlan().toString()
