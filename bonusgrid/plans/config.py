@@ -136,15 +136,11 @@ def typed_rules(rules: DataFrame) -> DataFrame:
 def snapshot_choice(available: DataFrame, runs: DataFrame) -> DataFrame:
     """The snapshot date each run reads: its own date if its feed has a
     snapshot then, else the previous day's, else null."""
-    feeds = runs.select("feed", "as_of").distinct()
-    av = checked_broadcast(available.select("feed", "snapshot_date").distinct())
-    same = av.select(F.col("feed").alias("__f1"), F.col("snapshot_date").alias("__same"))
-    prev = av.select(F.col("feed").alias("__f2"), F.col("snapshot_date").alias("__prev"))
-    chosen = (
-        feeds.join(same, (F.col("feed") == F.col("__f1")) & (F.col("__same") == F.col("as_of")), "left")
-        .join(prev, (F.col("feed") == F.col("__f2")) & (F.col("__prev") == F.date_sub(F.col("as_of"), 1)), "left")
-    )
-    return chosen.select("feed", "as_of", F.coalesce("__same", "__prev").alias("snapshot_date"))
+    # A snapshot serves its own date and the next; the newer one wins.
+    serves = F.explode(F.array("snapshot_date", F.date_add("snapshot_date", 1)))
+    newest = available.select("feed", "snapshot_date", serves.alias("as_of")).groupBy("feed", "as_of").agg(
+        F.max("snapshot_date").alias("snapshot_date"))
+    return runs.select("feed", "as_of").distinct().join(checked_broadcast(newest), ["feed", "as_of"], "left")
 
 
 # Reference SQL (DuckDB) for the default lookups: calculation 5003 on 2026-11-03.
