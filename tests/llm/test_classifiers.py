@@ -1,4 +1,7 @@
+import math
+import random
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,3 +73,25 @@ def test_models_tell_urls_apart(spark, both):
         assert model.difference(b"http://news.org/article/977") > model.border > model.difference(b"http://shop.biz/buy-cheap/977")
     else:
         assert model.border == 0
+
+
+def test_url_models_count_exactly(spark):
+    draw = random.Random(5)
+    known = [("".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789/", k=60)), k % 2 == 0) for k in range(3000)]  # made up
+    seen, contexts = Counter(), Counter()
+    sequences = lambda url: [(n, text[k - n: k], text[k]) for text in ["\0" * 6 + url + "\0"]
+                             for k in range(6, len(text)) for n in range(7)]
+    for url, accepted in known:
+        for n, before, last in sequences(url):
+            seen[accepted, before, last] += 1
+            contexts[accepted, before] += 1
+    url, rates = known[0][0][:30] + known[1][0][:30], []
+    for kind in (False, True):
+        rate = 0.0
+        for n, before, last in sequences(url):
+            likely = 1 / 256 if n == 0 else likely
+            likely = (seen[kind, before, last] + 2 * likely) / (contexts[kind, before] + 2)
+            rate += math.log(likely) * (n == 6) / (len(url) + 1)
+        rates.append(rate)
+    model = url_filter.train(spark.createDataFrame(known, "url string, accepted boolean"))
+    assert model.difference(url.encode()) == pytest.approx(rates[1] - rates[0], abs=1e-6)
