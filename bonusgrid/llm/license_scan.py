@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from itertools import repeat
 
 import numpy as np
@@ -17,6 +19,7 @@ from bonusgrid.llm.common import binary_values, plain_words
 GRAM_WORDS = 3
 WINDOW = 3
 BAND = 8
+LONG_WORDS = 400
 
 FOUND = "array<struct<license: string, coverage: double, start: long, end: long>>"
 _word = re.compile(r"[^\x20\x09-\x0D!-/:-@\[-`{-~]+")
@@ -53,16 +56,51 @@ def align(template: Sequence[int], text: Sequence[int], band: int = BAND) -> tup
     return best[1:]
 
 
+def chain(template: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
+    """As ``align``, for long templates: the longest chain of word triples in the same
+    order, so that whole paragraphs may be put in or left out. ``template`` and
+    ``text`` are codes of triples."""
+    places = defaultdict(list)
+    for at, code in enumerate(template.tolist()):
+        places[code].append(at)
+    ends, last, links = [], [], []
+    for j, code in enumerate(text.tolist()):
+        for i in reversed(places.get(code, ())):
+            k = bisect_left(ends, i)
+            ends[k:k + 1], last[k:k + 1] = [i], [len(links)]
+            links.append((i, j, last[k - 1] if k else -1))
+    path, at = [], last[-1] if last else -1
+    while at >= 0:
+        path.append(links[at][:2])
+        at = links[at][2]
+    best, score, matched, first, before = (0.0, 0, -1, -1), 0.0, 0, -1, (-GRAM_WORDS, -GRAM_WORDS)
+    for i, j in reversed(path):
+        gap = max(i - before[0], j - before[1]) - GRAM_WORDS
+        if first < 0 or score - 0.25 * max(gap, 0) <= 0:
+            score, matched, first, new = 0.0, 0, j, GRAM_WORDS
+        else:
+            new = min(i - before[0], j - before[1], GRAM_WORDS)
+            score -= 0.25 * max(gap, 0)
+        score, matched, before = score + new, matched + new, (i, j)
+        best = max(best, (score, matched, first, j + GRAM_WORDS - 1))
+    return best[1:]
+
+
+def _holds(ids: list[int], phrase: list[int]) -> bool:
+    return any(ids[k: k + len(phrase)] == phrase for k, word in enumerate(ids) if word == phrase[0])
+
+
 class NoticeIndex:
     """Winnowed fingerprints of notices, by word triples.
 
     Of every ``WINDOW`` neighbouring triples the one with the smallest hash is
     kept, so any five words in a row shared with a text share a fingerprint.
+    Words of a notice in double square brackets must be in a text as they are.
     """
 
     def __init__(self, notices: Sequence[tuple[str, str]]):
         self.vocabulary: dict[bytes, int] = {}
-        self.notices, self.places = [], defaultdict(list)
+        self.notices, self.phrases, self.places = [], [], defaultdict(list)
         for name, text in notices:
             ids = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in plain_words(text.encode())]
             if len(ids) < GRAM_WORDS:
@@ -73,7 +111,10 @@ class NoticeIndex:
                     for s in range(max(1, len(order) - WINDOW + 1))}
             for at in sorted(kept):
                 self.places[int(codes[at])].append((len(self.notices), at))
-            self.notices.append((name, ids))
+            telling = [[self.vocabulary[w] for w in plain_words(phrase.encode())]
+                       for phrase in re.findall(r"(?s)\[\[(.*?)\]\]", text)]
+            self.phrases.append([np.array(phrase, np.int64).tobytes() for phrase in telling])
+            self.notices.append((name, ids, telling, codes, np.unique(ids, return_counts=True)))
         self.keys = np.array(sorted(self.places), np.int64)
 
     @staticmethod
@@ -91,19 +132,43 @@ class NoticeIndex:
         ids = np.fromiter(map(self.vocabulary.get, tokens, repeat(-1)), np.int64, len(tokens))
         codes = self.codes(ids)
         likely = np.flatnonzero(codes >= 0)
-        hits = likely[np.isin(codes[likely], self.keys)].tolist()
-        tried, found = {}, []
-        starts = sorted({(notice, hit - at) for hit in hits for notice, at in self.places[int(codes[hit])]})
+        if not len(self.keys):
+            return []
+        nearest = self.keys[np.searchsorted(self.keys, codes[likely]).clip(max=len(self.keys) - 1)]
+        hits = likely[nearest == codes[likely]].tolist()
+        if not hits:
+            return []
+        tried, found, raw = {}, [], ids.tobytes()
+        present = cache(lambda phrase: phrase in raw)
+        # Most texts lack a notice's telling words, which rules it out before any alignment.
+        possible = cache(lambda notice: len(tokens) >= coverage * len(self.notices[notice][1]) and all(
+            map(present, self.phrases[notice])))
+        starts = sorted({(notice, hit - at) for hit in hits for notice, at in self.places[int(codes[hit])]
+                         if possible(notice)})
         for notice, start in starts:
-            name, template = self.notices[notice]
-            band = min(BAND, len(template) // 4)  # narrow enough to tell neighbouring short notices apart
+            name, template, telling, triples, (words, counts) = self.notices[notice]
+            long = len(template) > LONG_WORDS
+            # Narrow enough to tell neighbouring short notices apart.
+            band = len(template) // 4 if long else min(BAND, len(template) // 4)
             if notice in tried and start - tried[notice] <= band // 2:
                 continue
             tried[notice] = start
             low = start - band
-            around = [-1] * max(0, -low) + ids[max(0, low): start + len(template) + band].tolist()
-            matched, first, last = align(template, around, band)
-            if matched >= coverage * len(template):
+            inside = ids[max(0, low): max(0, start + len(template) + band)]
+            around = inside.tolist()
+            if not all(_holds(around, phrase) for phrase in telling):
+                continue
+            if long:
+                # No order of words can match more than both texts have of each.
+                held = np.bincount(inside[inside >= 0], minlength=len(self.vocabulary))[words]
+                if np.minimum(held, counts).sum() < coverage * len(template):
+                    continue
+                low = max(0, low)
+                matched, first, last = chain(triples, self.codes(inside))
+            else:
+                matched, first, last = align(template, [-1] * max(0, -low) + around, band)
+            if matched >= coverage * len(template) and all(
+                    _holds(ids[low + first: low + last + 1].tolist(), phrase) for phrase in telling):
                 found.append((matched, name, matched / len(template), low + first, low + last))
         kept: list[tuple] = []
         for match in sorted(found, key=lambda m: (-m[0], -m[2], m[3], m[1])):
@@ -121,7 +186,7 @@ def license_notices(spark: SparkSession, notices: Sequence[tuple[str, str]],
     """A column function from a text to the licence notices in it.
 
     ``notices`` are (name, text) pairs. Each find has the notice's name, the share
-    of its words matched in order, and the ``start`` and ``end`` character of the
+    of its words matched in order (its telling words all of them), and the ``start`` and ``end`` character of the
     matched passage. Case and punctuation don't matter. Whole texts are read; a
     null or empty text gives an empty array.
     """

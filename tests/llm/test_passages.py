@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bonusgrid.llm.decontamination import BenchmarkIndex, benchmark_matches
 from bonusgrid.llm.common import plain_words
-from bonusgrid.llm.license_scan import align, license_notices
+from bonusgrid.llm.license_scan import NoticeIndex, align, license_notices
 from bonusgrid.llm.license_texts import NOTICES
 
 
@@ -73,3 +73,28 @@ def test_licence_notices(spark, documents, odd_rows):
     assert rows[0][1][found[100][0].start: found[100][0].end] == "licensed UNDER the Apache License; version 2.0"
     assert found[101][0].coverage == 1 and found[101][0].start == 4 and 0.9 < found[102][0].coverage < 1
     assert all(not found[i] for i, _ in odd_rows)
+
+
+def test_neighbouring_licences_are_told_apart():
+    index = NoticeIndex(NOTICES)
+    statements = {
+        "This project is licensed under the terms of the BSD license": "LicenseRef-BSD",
+        "This project is licensed under the terms of the MIT license": "MIT",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0-only",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
+        "This work is licensed under the GNU General Public License, version 3 or later": "GPL-3.0-or-later",
+        "Licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1-only",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "CC-BY-NC-4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "CC-BY-4.0",
+    }
+    assert {s: [m[0] for m in index.find(f"made up. {s}. more".encode(), 0.8)] for s in statements} == {
+        s: [name] for s, name in statements.items()}
+
+
+def test_full_licence_texts():
+    index = NoticeIndex(NOTICES)
+    for name, text in NOTICES[-13:]:
+        lines = text.replace("[[", "").replace("]]", "").split("\n")
+        lines.insert(len(lines) // 2, "an inserted remark " * 10)
+        found = index.find(("some words before " * 50 + "\n".join(lines)).encode(), 0.8)
+        assert [m[0] for m in found] == [name] and found[0][1] > 0.95
