@@ -87,7 +87,12 @@ class BenchmarkIndex:
 
     def candidates(self, tokens: list[bytes]) -> dict[int, tuple[float, int]]:
         """Items of which a passage reaches the threshold, with their best score
-        and the first word of that passage.
+        and the first word of that passage."""
+        return {key: max(((score, start) for start, score in found.items()), key=lambda b: b[0])
+                for key, found in self.passages(tokens).items()}
+
+    def passages(self, tokens: list[bytes]) -> dict[int, dict[int, float]]:
+        """All passages that reach the threshold: their scores by item and first word.
 
         Passages of ``PASSAGE_WORDS`` words overlap by half. A block of parts is
         skipped if the block maxima of a passage's terms can't add up to the
@@ -96,7 +101,7 @@ class BenchmarkIndex:
         ids = np.fromiter(map(self.terms.get, tokens, repeat(-1)), np.int64, len(tokens))
         step = PASSAGE_WORDS // 2
         count = max(-(-len(tokens) // step) - 1, 1)
-        best: dict[int, tuple[float, int]] = {}
+        found: dict[int, dict[int, float]] = defaultdict(dict)
         for first in range(0, count, CHUNK_PASSAGES):
             last = min(first + CHUNK_PASSAGES, count)
             known = np.flatnonzero(ids[first * step: (last + 1) * step] >= 0) + first * step
@@ -116,20 +121,23 @@ class BenchmarkIndex:
                 scores = np.bincount(where[kept], impact[kept])
                 for part in np.flatnonzero(scores >= self.threshold).tolist():
                     key, start = self.part_items[part], int(passage[heads[k]]) * step
-                    best[key] = max(best.get(key, (0.0, 0)), (float(scores[part]), start), key=lambda b: b[0])
-        return best
+                    found[key][start] = max(found[key].get(start, 0.0), float(scores[part]))
+        return found
 
     def matches(self, text: bytes, overlap: float) -> list[tuple]:
-        """Candidates whose question and answer both lie in the text around the
-        passage, by the share of their five-word shingles found there."""
+        """Items whose question and answer both lie in the text around a passage, by
+        the share of their five-word shingles found there. Of an item's passages the
+        best-scoring one that holds it is reported."""
         found = []
         tokens = plain_words(text)
-        for key, (score, start) in self.candidates(tokens).items():
+        for key, passages in self.passages(tokens).items():
             item_id, question, answer, length = self.items[key]
-            near = shingles(tokens[max(0, start - length): start + PASSAGE_WORDS + length])
-            shares = [len(part & near) / len(part) if part else None for part in (question, answer)]
-            if all(share is None or share >= overlap for share in shares):
-                found.append((item_id, min(score, 1.0), *shares, start))
+            for start, score in sorted(passages.items(), key=lambda p: (-p[1], p[0])):
+                near = shingles(tokens[max(0, start - length): start + PASSAGE_WORDS + length])
+                shares = [len(part & near) / len(part) if part else None for part in (question, answer)]
+                if all(share is None or share >= overlap for share in shares):
+                    found.append((item_id, min(score, 1.0), *shares, start))
+                    break
         return found
 
 

@@ -98,3 +98,12 @@ def test_full_licence_texts():
         lines.insert(len(lines) // 2, "an inserted remark " * 10)
         found = index.find(("some words before " * 50 + "\n".join(lines)).encode(), 0.8)
         assert [m[0] for m in found] == [name] and found[0][1] > 0.95
+
+
+def test_copy_after_a_reordered_passage(made_up):
+    items, sentence = made_up
+    index = BenchmarkIndex.build(items, 0.6)
+    words = items[2][1].split()
+    text = f"{' '.join(reversed(words))} {'filler ' * 600} {items[2][1]}"
+    assert [m[0] for m in index.matches(text.encode(), 0.8)] == [2]
+    assert not index.matches(" ".join(reversed(words)).encode(), 0.8)
