@@ -28,11 +28,11 @@ MATCHES = ("array<struct<item_id: long, score: double, question_overlap: double,
            "first_word: long>>")
 
 
-def shingles(tokens: list[bytes]) -> set[tuple[bytes, ...]]:
-    """Runs of five words; the whole sequence if it is shorter."""
-    if len(tokens) < SHINGLE_WORDS:
+def shingles(tokens: list[bytes], words: int = SHINGLE_WORDS) -> set[tuple[bytes, ...]]:
+    """Runs of ``words`` words; the whole sequence if it is shorter."""
+    if len(tokens) < words:
         return {tuple(tokens)} if tokens else set()
-    return set(zip(*(tokens[k:] for k in range(SHINGLE_WORDS))))
+    return set(zip(*(tokens[k:] for k in range(words))))
 
 
 @dataclass
@@ -126,15 +126,19 @@ class BenchmarkIndex:
 
     def matches(self, text: bytes, overlap: float) -> list[tuple]:
         """Items whose question and answer both lie in the text around a passage, by
-        the share of their five-word shingles found there. Of an item's passages the
+        the share of their five-word shingles found there (a shorter one must be there
+        as a whole). Of an item's passages the
         best-scoring one that holds it is reported."""
         found = []
         tokens = plain_words(text)
         for key, passages in self.passages(tokens).items():
             item_id, question, answer, length = self.items[key]
+            sizes = [len(next(iter(part), ())) for part in (question, answer)]
             for start, score in sorted(passages.items(), key=lambda p: (-p[1], p[0])):
-                near = shingles(tokens[max(0, start - length): start + PASSAGE_WORDS + length])
-                shares = [len(part & near) / len(part) if part else None for part in (question, answer)]
+                around = tokens[max(0, start - length): start + PASSAGE_WORDS + length]
+                near = {size: shingles(around, size) for size in set(sizes) if size}
+                shares = [len(part & near[size]) / len(part) if part else None
+                          for part, size in zip((question, answer), sizes)]
                 if all(share is None or share >= overlap for share in shares):
                     found.append((item_id, min(score, 1.0), *shares, start))
                     break
@@ -148,7 +152,7 @@ def benchmark_matches(items: DataFrame, threshold: float = 0.6, overlap: float =
     null or empty, and an item without words is never found. Each passage of a
     text queries the BM25 index for all items above ``threshold``; an item is
     reported if at least ``overlap`` of the five-word shingles of its question,
-    and of its answer, are there. Matches are an array, empty for a null text.
+    and of its answer, are there; shorter ones must be there as a whole. Matches are an array, empty for a null text.
 
     The items are indexed in blocks of about ``INDEX_BYTES`` of text, so what is
     built and broadcast at once stays bounded however large the benchmark is;

@@ -107,3 +107,11 @@ def test_copy_after_a_reordered_passage(made_up):
     text = f"{' '.join(reversed(words))} {'filler ' * 600} {items[2][1]}"
     assert [m[0] for m in index.matches(text.encode(), 0.8)] == [2]
     assert not index.matches(" ".join(reversed(words)).encode(), 0.8)
+
+
+def test_short_questions_and_answers():
+    question = "Which city on the river Seine is the capital of France"
+    index = BenchmarkIndex.build([(1, question, "Paris"), (2, "Boiling point of water", None)], 0.6)
+    found = lambda text: [m[0] for m in index.matches(text.encode(), 0.8)]
+    assert found(f"Quiz. {question}? It is Paris, of course.") == [1] and found(f"Quiz. {question}? It is Rome.") == []
+    assert found("What is the boiling point of water at sea level?") == [2] and found("water of point boiling") == []
