@@ -19,6 +19,7 @@ from bonusgrid.llm.license_scan import license_notices
 from bonusgrid.llm.license_texts import NOTICES
 from bonusgrid.llm.line_dedup import deduplicate_lines
 from bonusgrid.llm.packing import pack_documents
+from bonusgrid.llm.passages import remove_repeated_passages
 from bonusgrid.llm.quality import quality_score, train
 from bonusgrid.llm.simhash import near_duplicates
 from bonusgrid.llm.url_filter import Rule, judge_urls
@@ -110,3 +111,10 @@ def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     notices = license_notices(spark, NOTICES)
     return read_table(spark, tables, "documents").select(
         "doc_id", F.explode(notices(F.col("text"))).alias("notice")).select("doc_id", "notice.*")
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How many bytes each document has and loses to passages of 100 bytes or more that
+    occurred before, and the checksum of what stays."""
+    return remove_repeated_passages(read_table(spark, tables, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
