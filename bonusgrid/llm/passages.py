@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from bonusgrid.llm.common import slices
 
 GRAM = 16
+# Longest strings for which a piece fits a row of byte-wide common prefixes.
+MAX_LENGTH = 128
 # Texts are read in parts of this many bytes, and collections built from about this many pieces.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 17
 BLOCK_PIECES = 1 << 15
 # Pieces around one anchor that meet in one task; more are dealt over several.
 GROUP_PIECES = 1 << 16
@@ -47,6 +49,16 @@ def _gram_hashes(text: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _pack(start: np.ndarray, windows: np.ndarray, before: np.ndarray, echo: np.ndarray) -> np.ndarray:
+    """A piece's place as one number, to keep the many rows of pieces short."""
+    return echo << 45 | start << 14 | windows << 7 | before
+
+
+def _unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``start``, ``windows``, ``before`` and ``echo`` of packed places."""
+    return place >> 14 & 0x7FFFFFFF, place >> 7 & 127, place & 127, place >> 45
+
+
 def _parts(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """The texts in parts of about ``PART_BYTES``: the bytes, and each text's number,
     start in the part and position in its text. Parts of one text overlap, so that
@@ -70,8 +82,9 @@ def _part(held: list[tuple[int, int, bytes]]):
     return np.frombuffer(b"".join(pieces), np.uint8), np.array(numbers), np.append(0, ends), np.array(positions)
 
 
-def _pieces(texts: list[bytes], length: int) -> Iterator[dict[str, np.ndarray]]:
-    """The strings of ``length`` bytes of all texts, neighbours of one anchor together.
+def _pieces(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Text number, anchor and place of all pieces: the strings of ``length`` bytes of
+    all texts, neighbours of one anchor together.
 
     ``windows`` strings start from ``start`` on, ``before`` bytes ahead of the
     anchor. Text that repeats itself at once (runs of one character, rulers)
@@ -96,7 +109,7 @@ def _pieces(texts: list[bytes], length: int) -> Iterator[dict[str, np.ndarray]]:
         start, owner = inside[first], owner[first]
         windows = np.diff(np.append(first, len(inside)))
         anchor = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        names = hashes[anchor].view(np.int64)
+        names = (hashes[anchor] >> np.uint64(16)).view(np.int64)
         echo = np.zeros(len(first), np.int64)
         alike = 1 + np.flatnonzero((names[1:] == names[:-1]) & (owner[1:] == owner[:-1]) & (windows[1:] == windows[:-1]))
         keep, source = np.ones(len(first), bool), -1
@@ -107,8 +120,8 @@ def _pieces(texts: list[bytes], length: int) -> Iterator[dict[str, np.ndarray]]:
                 source = k - 1 if keep[k - 1] else source
                 echo[source] += windows[k]
                 keep[k] = False
-        yield {"text": numbers[owner][keep], "anchor": names[keep], "windows": windows[keep], "echo": echo[keep],
-               "start": (start - bounds[owner] + positions[owner])[keep], "before": (anchor - start)[keep]}
+        place = _pack(start - bounds[owner] + positions[owner], windows, anchor - start, echo)
+        yield numbers[owner][keep], names[keep], place[keep]
 
 
 def _column_matrix(data: np.ndarray, bounds: np.ndarray, indent: np.ndarray, columns: int) -> np.ndarray:
@@ -169,50 +182,66 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, first, np.nonzero(edges == -1)[1]
 
 
-FOUND = "doc_id long, version long, start long, stop long, d1 long, d2 long"
+FOUND = "doc_id long, version int, start long, stop long, d1 long, d2 long"
+
+
+def _texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary column and the bounds of its values."""
+    bounds = np.frombuffer(column.buffers()[1], np.int32)[column.offset: column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8), bounds.astype(np.int64)
+
+
+def _group_ends(table: pa.Table) -> np.ndarray:
+    """The rows after which another anchor or part of one begins."""
+    data, bounds = _texts(table.column("piece").combine_chunks())
+    anchor = bounds[:-1] + (table.column("place").to_numpy() & 127)
+    grams = data[anchor[:, None] + np.arange(GRAM)]
+    part = table.column("part").to_numpy()
+    return np.flatnonzero((grams[1:] != grams[:-1]).any(axis=1) | (part[1:] != part[:-1]))
 
 
 def _find_repeats(length: int):
     """Rows of pieces, sorted by anchor and part, to the spans that occurred before.
 
-    Pieces of an anchor that is dealt over several tasks also give the strings
-    first seen here, as digests to be compared between the tasks.
+    Pieces of an anchor that is dealt over several tasks (``part`` above 0) also
+    give the strings first seen here, as digests to be compared between the tasks.
     """
     span = length - GRAM + 1
 
     def spans(block: pa.Table) -> pa.RecordBatch:
         # By place, so that the first of equal strings is the earliest; repeated rows gave a piece twice.
-        places = [block.column(n).to_numpy() for n in ("start", "version", "doc_id")]
-        order = np.lexsort(places)
-        new = np.logical_or.reduce([np.diff(p[order], prepend=p[order[0]] - 1) != 0 for p in places])
+        places = [block.column(n).to_numpy() for n in ("place", "version", "doc_id")]
+        start = _unpack(places[0])[0]
+        order = np.lexsort([start, *places[1:]])
+        new = np.logical_or.reduce([np.diff(p[order].astype(np.int64), prepend=-1) != 0 for p in (start, *places[1:])])
+        new[0] = True
         block = block.take(pa.array(order[new]))
-        column = {n: block.column(n).to_numpy() for n in block.column_names if n != "piece"}
+        doc_id, version, place, part = (block.column(n).to_numpy() for n in ("doc_id", "version", "place", "part"))
+        start, _, before, echo = _unpack(place)
         pieces = block.column("piece").combine_chunks()
-        pieces = pieces.chunk(0) if isinstance(pieces, pa.ChunkedArray) else pieces
-        bounds = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset: pieces.offset + len(pieces) + 1]
-        data = np.frombuffer(pieces.buffers()[2] or b"", np.uint8)
-        repeated = repeated_windows(data, bounds.astype(np.int64), column["before"], length)
-        origin = column["start"] - (span - 1 - column["before"])
+        data, bounds = _texts(pieces)
+        repeated = repeated_windows(data, bounds, before, length)
         row, first, last = _runs(repeated)
-        echoes = np.flatnonzero(column["echo"])
-        after = column["start"][echoes] + np.diff(bounds)[echoes] - length + 1
-        out = [[column["doc_id"][row], column["doc_id"][echoes]], [column["version"][row], column["version"][echoes]],
-               [origin[row] + first, after], [origin[row] + last - 1 + length, after + column["echo"][echoes] - 1 + length]]
-        # The digests of a span known to be repeated only have to be unique.
-        digests = [np.concatenate(out[1]) ^ np.concatenate(out[2]), np.concatenate(out[0])]
+        origin = start - (span - 1 - before)
+        echoes = np.flatnonzero(echo)
+        after = start[echoes] + np.diff(bounds)[echoes] - length + 1
+        owner = np.append(row, echoes)
+        begin = np.append(origin[row] + first, after)
+        stop = np.append(origin[row] + last - 1, after + echo[echoes] - 1) + length
         seen = []
-        for piece in np.flatnonzero(column["parts"] > 1).tolist():
-            text, indent = pieces[piece].as_py(), span - 1 - column["before"][piece]
-            for k in range(len(text) - length + 1):
-                if not repeated[piece, indent + k]:
-                    digest = np.frombuffer(blake2b(text[k: k + length], digest_size=16).digest(), np.int64)
-                    start = column["start"][piece] + k
-                    seen.append((column["doc_id"][piece], column["version"][piece], -1 - start, start + length, *digest))
-        late = np.array(seen, np.int64).reshape(-1, 6)
-        arrays = [np.concatenate([*o, late[:, k]]) for k, o in enumerate(out)]
-        arrays += [np.concatenate([d, late[:, 4 + k]]) for k, d in enumerate(digests)]
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()) for a in arrays],
-                                          ["doc_id", "version", "start", "stop", "d1", "d2"])
+        for piece in np.flatnonzero(part).tolist():
+            text, indent = pieces[piece].as_py(), span - 1 - before[piece]
+            for k in np.flatnonzero(~repeated[piece, indent: indent + len(text) - length + 1]).tolist():
+                digest = np.frombuffer(blake2b(text[k: k + length], digest_size=16).digest(), np.int64)
+                seen.append((piece, start[piece] + k, *digest.tolist()))
+        late = np.array(seen, np.int64).reshape(-1, 4)
+        owner = np.append(owner, late[:, 0])
+        # Spans known to be repeated are told by a negative start; their digests only spread them.
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc_id[owner]), pa.array(version[owner]), pa.array(np.append(-1 - begin, late[:, 1])),
+             pa.array(np.append(stop, late[:, 1] + length)), pa.array(np.append(stop, late[:, 2])),
+             pa.array(np.append(doc_id[owner[: len(stop)]], late[:, 3]))],
+            ["doc_id", "version", "start", "stop", "d1", "d2"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -222,11 +251,10 @@ def _find_repeats(length: int):
             if size < BLOCK_PIECES:
                 continue
             table = pa.Table.from_batches(held)
-            anchors, parts = table.column("anchor").to_numpy(), table.column("part").to_numpy()
             # The last group may go on in the next batch.
-            inner = np.flatnonzero((anchors[1:] != anchors[:-1]) | (parts[1:] != parts[:-1]))
-            if len(inner):
-                cut = int(inner[-1]) + 1
+            ends = _group_ends(table)
+            if len(ends):
+                cut = int(ends[-1]) + 1
                 yield spans(table.slice(0, cut))
                 held = table.slice(cut).to_batches()
                 size -= cut
@@ -242,33 +270,28 @@ def _text_pieces(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2048):
             ids, versions = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for found in _pieces(batch.column(2).to_pylist(), length):
-                rows = found.pop("text")
+            for owner, anchor, place in _pieces(batch.column(2).to_pylist(), length):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[rows]), pa.array(versions[rows]), *(pa.array(found[n]) for n in PIECE)],
-                    ["doc_id", "version", *PIECE])
+                    [pa.array(ids[owner]), pa.array(versions[owner]), pa.array(anchor), pa.array(place)],
+                    ["doc_id", "version", "anchor", "place"])
 
     return run
 
 
-PIECE = ["anchor", "start", "windows", "before", "echo"]
-
-
 def _cut_pieces(length: int):
     """Rows of documents with their shared pieces to the pieces' text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1024):
-            lists = batch.column(3)
-            places = lists.flatten()
-            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            places = batch.column(3).flatten()
+            owner = np.repeat(np.arange(batch.num_rows), batch.column(3).value_lengths().to_numpy())
             texts = batch.column(2).to_pylist()
-            start, windows = places.field("start").to_numpy(), places.field("windows").to_numpy()
-            cut = [texts[o][s: s + w + length - 1] for o, s, w in zip(owner.tolist(), start.tolist(), windows.tolist())]
-            ids = [batch.column(k).take(pa.array(owner)) for k in (0, 1)]
-            kept = ["anchor", "part", "parts", "start", "before", "echo"]
+            start, windows, _, _ = _unpack(places.field("place").to_numpy())
+            cut = [texts[o][s: e] for o, s, e in zip(owner.tolist(), start.tolist(), (start + windows + length - 1).tolist())]
             yield pa.RecordBatch.from_arrays(
-                [*ids, *(places.field(n) for n in kept), pa.array(cut, pa.binary())], ["doc_id", "version", *kept, "piece"])
+                [batch.column(0).take(pa.array(owner)), batch.column(1).take(pa.array(owner)),
+                 places.field("place"), places.field("part"), pa.array(cut, pa.binary())],
+                ["doc_id", "version", "place", "part", "piece"])
 
     return run
 
@@ -310,31 +333,35 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100, group_piec
     that repeat a doc_id with other text are ordered by a hash of it. Rows
     without a doc_id keep their text and count for no other.
 
+    ``length`` is at most ``MAX_LENGTH``.
+
     Text moves only for anchors that occur twice or more. The pieces of one
     anchor are dealt over several tasks, by document, if they exceed
     ``group_pieces``; each string's first finds of these tasks, at most one per
     task, are then compared by digest.
     """
+    if not GRAM < length <= MAX_LENGTH:
+        raise ValueError(f"length must be above {GRAM} and at most {MAX_LENGTH}")
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    held = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("version"),
-                            text.alias("text"))
+    held = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("version"), text.alias("text"))
     key = ["doc_id", "version"]
     pieces = held.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length)).mapInArrow(
-        _text_pieces(length), "doc_id long, version long, " + ", ".join(f"{n} long" for n in PIECE))
-    counts = pieces.groupBy("anchor").agg(F.sum(F.when(F.col("echo") > 0, 2).otherwise(1)).alias("count"))
-    shared = pieces.join(counts.where("count > 1"), "anchor").withColumn(
-        "parts", F.ceil(F.col("count") / group_pieces)).withColumn("part", F.pmod(F.xxhash64(*key), "parts"))
-    places = shared.groupBy(*key).agg(F.collect_set(F.struct(*PIECE, "part", "parts")).alias("places"))
+        _text_pieces(length), "doc_id long, version int, anchor long, place long")
+    echoes = F.col("place") >= 1 << 45
+    counts = pieces.groupBy("anchor").agg(F.sum(F.when(echoes, 2).otherwise(1)).alias("count")).where("count > 1")
+    parts = F.ceil(F.col("count") / group_pieces)
+    part = F.when(parts > 1, 1 + F.pmod(F.xxhash64(*key), parts)).otherwise(0).cast("int")
+    places = pieces.join(counts, "anchor").groupBy(*key).agg(
+        F.collect_set(F.struct("place", part.alias("part"))).alias("places"))
     cut = held.join(places, key, "left").select(
         *key, "text", F.coalesce("places", F.array().cast(places.schema["places"].dataType)).alias("places")).mapInArrow(
-        _cut_pieces(length), "doc_id long, version long, anchor long, part long, parts long, start long, before long, "
-                             "echo long, piece binary")
-    found = cut.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(
-        _find_repeats(length), FOUND)
-    # Strings first seen by a task carry -1 - start; of equal ones the earliest stays.
-    place = F.when(F.col("start") < 0, -1 - F.col("start")).otherwise(F.col("start"))
-    earlier = Window.partitionBy("d1", "d2").orderBy(*key, place)
-    spans = found.withColumn("turn", F.row_number().over(earlier)).where("start >= 0 or turn > 1").groupBy(*key).agg(
-        F.collect_list(F.struct(place.alias("start"), "stop")).alias("spans"))
+        _cut_pieces(length), "doc_id long, version int, place long, part int, piece binary")
+    anchor = F.substring("piece", F.col("place").bitwiseAND(127).cast("int") + 1, F.lit(GRAM))
+    found = cut.repartition(anchor, "part").sortWithinPartitions(anchor, "part").mapInArrow(_find_repeats(length), FOUND)
+    # Of equal strings first seen by several tasks, the earliest stays.
+    earlier = Window.partitionBy("d1", "d2").orderBy(*key, "start")
+    start = F.when(F.col("start") < 0, -1 - F.col("start")).otherwise(F.col("start"))
+    spans = found.withColumn("turn", F.row_number().over(earlier)).where("start < 0 or turn > 1").groupBy(*key).agg(
+        F.collect_list(F.struct(start.alias("start"), "stop")).alias("spans"))
     return held.join(spans, key, "left").select("doc_id", "text", "spans").mapInArrow(
         _without_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
