@@ -20,6 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -264,6 +265,23 @@ def _find_repeats(length: int):
     return run
 
 
+_codec = pa.Codec("zstd", 3)
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of documents with their text compressed, as it is shuffled whole."""
+    for batch in slices(batches, 1024):
+        texts = batch.column(2).to_pylist()
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array([len(t) for t in texts], pa.int64()),
+             pa.array([_codec.compress(t, asbytes=True) for t in texts], pa.binary())],
+            ["doc_id", "version", "n_bytes", "text"])
+
+
+def _plain(sizes: pa.Array, texts: pa.Array) -> list[bytes]:
+    return [_codec.decompress(t, n, asbytes=True) for n, t in zip(sizes.to_pylist(), texts.to_pylist())]
+
+
 def _text_pieces(length: int):
     """Rows of documents to their pieces, without the text."""
 
@@ -283,9 +301,11 @@ def _cut_pieces(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1024):
-            places = batch.column(3).flatten()
-            owner = np.repeat(np.arange(batch.num_rows), batch.column(3).value_lengths().to_numpy())
-            texts = batch.column(2).to_pylist()
+            places = batch.column(4).flatten()
+            sizes = batch.column(4).value_lengths()
+            owner = np.repeat(np.arange(batch.num_rows), sizes.to_numpy())
+            held = batch.filter(pc.greater(sizes, 0))
+            texts = dict(zip(np.flatnonzero(sizes.to_numpy()).tolist(), _plain(held.column(2), held.column(3))))
             start, windows, _, _ = _unpack(places.field("place").to_numpy())
             cut = [texts[o][s: e] for o, s, e in zip(owner.tolist(), start.tolist(), (start + windows + length - 1).tolist())]
             yield pa.RecordBatch.from_arrays(
@@ -299,7 +319,7 @@ def _cut_pieces(length: int):
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of documents with their repeated spans to what remains."""
     for batch in slices(batches, 1024):
-        texts, spans = batch.column(1).to_pylist(), batch.column(2)
+        texts, spans = _plain(batch.column(1), batch.column(2)), batch.column(3)
         kept, removed, runs = [], [], []
         for text, found in zip(texts, spans):
             rest, end, count = [], 0, 0
@@ -316,8 +336,7 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             removed.append(len(text) - len(kept[-1]))
             runs.append(count)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(t) for t in texts], pa.int64()), pa.array(removed, pa.int64()),
-             pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
+            [batch.column(0), batch.column(1), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
@@ -343,9 +362,10 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100, group_piec
     if not GRAM < length <= MAX_LENGTH:
         raise ValueError(f"length must be above {GRAM} and at most {MAX_LENGTH}")
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    held = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("version"), text.alias("text"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("version"), text.alias("text"))
+    held = rows.mapInArrow(_compressed, "doc_id long, version int, n_bytes long, text binary")
     key = ["doc_id", "version"]
-    pieces = held.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length)).mapInArrow(
+    pieces = rows.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length)).mapInArrow(
         _text_pieces(length), "doc_id long, version int, anchor long, place long")
     echoes = F.col("place") >= 1 << 45
     counts = pieces.groupBy("anchor").agg(F.sum(F.when(echoes, 2).otherwise(1)).alias("count")).where("count > 1")
@@ -354,7 +374,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100, group_piec
     places = pieces.join(counts, "anchor").groupBy(*key).agg(
         F.collect_set(F.struct("place", part.alias("part"))).alias("places"))
     cut = held.join(places, key, "left").select(
-        *key, "text", F.coalesce("places", F.array().cast(places.schema["places"].dataType)).alias("places")).mapInArrow(
+        *key, "n_bytes", "text", F.coalesce("places", F.array().cast(places.schema["places"].dataType)).alias("places")).mapInArrow(
         _cut_pieces(length), "doc_id long, version int, place long, part int, piece binary")
     anchor = F.substring("piece", F.col("place").bitwiseAND(127).cast("int") + 1, F.lit(GRAM))
     found = cut.repartition(anchor, "part").sortWithinPartitions(anchor, "part").mapInArrow(_find_repeats(length), FOUND)
@@ -363,5 +383,5 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100, group_piec
     start = F.when(F.col("start") < 0, -1 - F.col("start")).otherwise(F.col("start"))
     spans = found.withColumn("turn", F.row_number().over(earlier)).where("start < 0 or turn > 1").groupBy(*key).agg(
         F.collect_list(F.struct(start.alias("start"), "stop")).alias("spans"))
-    return held.join(spans, key, "left").select("doc_id", "text", "spans").mapInArrow(
+    return held.join(spans, key, "left").select("doc_id", "n_bytes", "text", "spans").mapInArrow(
         _without_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
