@@ -113,8 +113,8 @@ def prefix_tree(turns: DataFrame) -> DataFrame:
     ``turns`` has ``conv_id``, ``position`` (1, 2, ... without gaps), ``role`` and
     ``text``; null roles and texts count as empty. A conversation without turns
     has one row with a null position. Rows without a conv_id are ignored, repeated
-    rows count once, and of several turns at one position the first by role and
-    text counts. No conversations give no rows.
+    rows count once, and of several turns at one position one counts, always the
+    same. No conversations give no rows.
 
     A node's members are the conversations that begin with it; the root, depth 0,
     has all. Returned are ``conv_id`` (the smallest member), ``depth``,
@@ -123,15 +123,14 @@ def prefix_tree(turns: DataFrame) -> DataFrame:
     that needn't be read again) and ``ends_sha256`` (digest of the members that end
     here).
     """
-    role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
-    rows = turns.where(F.col("conv_id").isNotNull()).groupBy(
-        F.col("conv_id").cast("long").alias("conv_id"), F.coalesce("position", F.lit(0)).cast("long").alias("depth")).agg(
-        F.min(F.struct(role.alias("role"), text.alias("text"))).alias("turn"))
-    rows = rows.where("depth > 0").select(
-        "conv_id", "depth", F.octet_length("turn.text").cast("long").alias("bytes"),
-        F.xxhash64("depth", "turn.role", "turn.text").alias("h1"),
-        F.xxhash64("turn.text", F.lit("second"), "turn.role", "depth").alias("h2")).withColumns(
-        {"d1": F.col("h1"), "d2": F.col("h2")})
+    role, text, position = (F.coalesce(c, F.lit(v)) for c, v in (("role", ""), ("text", ""), ("position", 0)))
+    depth = position.cast("long")
+    # Only digests and lengths of turns are shuffled.
+    turn = F.struct(F.xxhash64(depth, role, text).alias("h1"), F.xxhash64(text, F.lit("second"), role, depth).alias("h2"),
+                    F.octet_length(text).cast("long").alias("bytes"))
+    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), depth.alias("depth"), turn.alias("turn")).where(
+        "conv_id is not null and depth > 0").groupBy("conv_id", "depth").agg(F.min("turn").alias("turn")).select(
+        "conv_id", "depth", "turn.*").withColumns({"d1": F.col("h1"), "d2": F.col("h2")})
     # A beginning's digest joins those of its turns, each of which tells its position.
     prefixes = stored(running(rows, "conv_id", "depth", ["d1", "d2"], F.bit_xor, lambda a, b: a.bitwiseXOR(b)).select(
         "conv_id", *NODE, "bytes", F.col("d1").bitwiseXOR(F.col("h1")).alias("p1"),

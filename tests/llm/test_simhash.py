@@ -79,9 +79,9 @@ def test_links_connect_what_is_near(spark, clustered, limit):
 
 
 def test_bucket_links_are_a_forest():
-    values = np.array([0, 1, 3, 7, 1 << 40, (1 << 40) + 1, 0b111111 << 50], np.int64)
+    values = np.array([0, 1, 3, 7, 3 << 40, (3 << 40) + 1, 0b111111 << 50], np.int64)
     links = list(bucket_links(values, 1))
-    assert sorted(links) == [(1, 0), (3, 0), (7, 0), ((1 << 40) + 1, 1 << 40)]
+    assert sorted(links) == [(1, 0), (3, 0), (7, 0), ((3 << 40) + 1, 3 << 40)]
 
 
 def test_components_of_chain_star_and_nothing(spark):
