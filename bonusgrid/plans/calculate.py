@@ -9,7 +9,9 @@ levels into contiguous bands.
 
 Plan shape, per run and for all runs at once:
 
-* The market side is read once, restricted to the snapshots the runs use.
+* The market side is read once, restricted to the snapshots the runs use. Each
+  offer meets the places served once, whatever the number of calculations; it
+  is only repeated per calculation by the tariffs that it can be paired with.
 * Places, rules, tariffs and cost models are configuration: broadcast after
   a size check; the rule and commission attachments are forward as-of
   joins that stay equi-joins (``operators.asof_forward``).
@@ -145,8 +147,12 @@ class Calculation:
 
     @cached_property
     def rule_attach(self) -> DataFrame:
+        return self._with_rules(self.offers_in_areas, OFFER_COLUMNS)
+
+    def _with_rules(self, offers: DataFrame, columns: list[str]) -> DataFrame:
+        """``offers`` of runs with the rule of their consumption, and area type where rules have one."""
         typed = checked_broadcast(C.typed_rules(self.rules))
-        offers = self.offers_in_areas.join(typed, RUN_KEYS, "left").withColumn(
+        offers = offers.join(typed, RUN_KEYS, "left").withColumn(
             "__by", F.when(F.col("typed"), F.col("area_type"))
         ).drop("typed")
         rules = self.rules.join(typed, RUN_KEYS, "left").withColumn(
@@ -159,27 +165,57 @@ class Calculation:
             keep=RULE_ATTACH_COLUMNS + ["consumption_until"],
         )
         # rule_until marks offers that found a rule at all.
-        return attached.select(*RUN_KEYS, *OFFER_COLUMNS, *RULE_ATTACH_COLUMNS,
-                               F.col("consumption_until").alias("rule_until"))
+        return attached.select(*RUN_KEYS, *columns, *RULE_ATTACH_COLUMNS, F.col("consumption_until").alias("rule_until"))
 
     # Step 7 --------------------------------------------------------------
     @cached_property
     def tariffs(self) -> DataFrame:
         return C.tariff_lookup(self.tables, self.runs)
 
+    @cached_property
+    def served_offers(self) -> DataFrame:
+        """Competitor offers of every snapshot and date read, once per collection that
+        serves their place, whatever the number of calculations.
+
+        ``reader`` tells the dates and feeds apart. Only collections that some
+        calculation has a tariff for are looked up.
+        """
+        reads = self._readers.select("as_of", "feed", "snapshot_date", "commodity", "reader").distinct()
+        snapshot = self.market.snapshots.select("feed", "snapshot_date", "consumption", "zip", "city", "rank", "provider",
+                                                "priceSumNet")
+        offers = snapshot.join(checked_broadcast(reads.select("feed", "snapshot_date", "reader")), ["feed", "snapshot_date"]).where(
+            ~F.col("provider").eqNullSafe(F.lit(self.own_provider)))
+        places = C.area_lookup_by_commodity(self.tables, self.runs).join(
+            checked_broadcast(reads.select("as_of", "commodity", "reader")), ["as_of", "commodity"]).join(
+            checked_broadcast(self._reader_tariffs.select("reader", "area_collection").distinct()),
+            ["reader", "area_collection"], "left_semi")
+        return join_null_safe(offers, checked_broadcast(places.select("reader", "zip", "city", "area_collection", "area_type")),
+                              ["reader", "zip", "city"]).select("reader", *OFFER_COLUMNS)
+
+    @cached_property
+    def _readers(self) -> DataFrame:
+        """Runs with a snapshot; runs that read the same offers have the same ``reader``."""
+        return self.runs_with_snapshot.where(F.col("snapshot_date").isNotNull()).withColumn(
+            "reader", F.concat_ws("/", "as_of", "feed"))
+
+    @cached_property
+    def _reader_tariffs(self) -> DataFrame:
+        return self.tariffs.join(checked_broadcast(self._readers.select(*RUN_KEYS, "reader")), RUN_KEYS)
+
     @cached_property
     def tariff_band_join(self) -> DataFrame:
-        t = checked_broadcast(self.tariffs.withColumnsRenamed({
+        t = checked_broadcast(self._reader_tariffs.withColumnsRenamed({
             "consumption_from": "__t_from", "consumption_until": "tariff_until",
-            "as_of": "__t_as_of", "bonuscalculation1_id": "__t_calc", "area_collection": "__t_coll",
+            "reader": "__t_reader", "area_collection": "__t_coll",
         }))
-        o = self.rule_attach
+        o = self.served_offers
         cond = (
-            (o["as_of"] == t["__t_as_of"]) & (o["bonuscalculation1_id"] == t["__t_calc"])
-            & (o["area_collection"] == t["__t_coll"])
+            (o["reader"] == t["__t_reader"]) & (o["area_collection"] == t["__t_coll"])
             & (t["__t_from"] <= o["consumption"]) & (o["consumption"] <= t["tariff_until"])
         )
-        return o.join(t, cond).select(*RUN_KEYS, *OFFER_COLUMNS, *RULE_ATTACH_COLUMNS, *TARIFF_ATTACH_COLUMNS)
+        paired = o.join(t, cond).select(*RUN_KEYS, *OFFER_COLUMNS, *TARIFF_ATTACH_COLUMNS)
+        return self._with_rules(paired, OFFER_COLUMNS + TARIFF_ATTACH_COLUMNS).select(
+            *RUN_KEYS, *OFFER_COLUMNS, *RULE_ATTACH_COLUMNS, *TARIFF_ATTACH_COLUMNS)
 
     # Steps 8-9 -----------------------------------------------------------
     @cached_property

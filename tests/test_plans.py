@@ -38,3 +38,15 @@ def test_configuration_of_many_dates_is_not_taken_for_small(spark, small):
     t = load_tables(spark, small)
     one, many = (C.area_lookup(t, C.runs_for(t, [commands.DEFAULT_AS_OF] * days)) for days in (1, 36_500))
     assert estimated_size(one) <= BROADCAST_LIMIT_BYTES < estimated_size(many)
+
+
+def test_offers_meet_places_once_for_all_calculations(spark, small):
+    t = load_tables(spark, small)
+    same = [r.bonuscalculation1_id for r in t.calculations.where("marketdata_ending = 'Strom_Privat.zip'").collect()]
+    market = derived_market(t, run_scope(C.runs_for(t, [commands.DEFAULT_AS_OF])))
+    one, all_of_feed = (
+        Calculation(t, market, C.runs_for(t, [commands.DEFAULT_AS_OF], ids)).served_offers.select("area_collection", "zip", "rank", "consumption")
+        for ids in (same[:1], same))
+    # More calculations can only add collections, never repeat an offer of one.
+    collections = [r[0] for r in one.select("area_collection").distinct().collect()]
+    assert len(same) > 1 and one.count() == all_of_feed.where(all_of_feed.area_collection.isin(collections)).count() > 0
