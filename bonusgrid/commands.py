@@ -20,6 +20,7 @@ from bonusgrid.plans import insights
 from bonusgrid.plans import quality as Q
 from bonusgrid.plans.calculate import DEFAULT_OWN_PROVIDER, Calculation
 from bonusgrid.plans.config import RUN_KEYS
+from bonusgrid.session import written_once
 from bonusgrid.sources.tables import Tables, load_tables
 
 DEFAULT_CALCULATION = 5003
@@ -102,7 +103,7 @@ def market_price_changes(spark: SparkSession, tables_dir: str, feed: str = "Stro
     scope = M.delivered_dates(t).where(F.col("feed") == feed)
     if from_date is not None and to_date is not None:
         scope = scope.where(F.col("snapshot_date").isin(_date(from_date), _date(to_date)))
-    offers = I.cut_lineage(I.Ingest(t, scope).first_offers("priceSumNet"))
+    offers = written_once(I.Ingest(t, scope).first_offers("priceSumNet"), "offers")
     if from_date is None or to_date is None:
         dates = M.snapshot_dates(offers, feed).collect()[0]
         from_date = from_date or dates["first"]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,8 @@ from bonusgrid.plans import insights
 from bonusgrid.plans.calculate import DEFAULT_OWN_PROVIDER, RESULT_COLUMNS, Calculation, Market
 from bonusgrid.plans.config import RUN_KEYS
 from bonusgrid.plans.ingest import Ingest, delivery_business_date
-from bonusgrid.session import fresh_subdir, join_path
+from bonusgrid.session import fresh_subdir, join_path, written_once
+from bonusgrid.sources.feed import member_header_binding
 from bonusgrid.sources.store import SliceTable, append_table, new_run_id, read_table_or_empty, replace_slices
 from bonusgrid.sources.tables import Tables, load_tables
 
@@ -91,7 +92,7 @@ class BonusStore:
         return self.quarantine.current().select(*schemas.REJECTS.fieldNames())
 
     def arrivals(self) -> DataFrame:
-        """What each ingest run found of a delivery when it began: members and lines."""
+        """What each ingest run read of a delivery: its members and the lines of readable ones."""
         return read_table_or_empty(self.spark, self.arrivals_path, schemas.ARRIVALS)
 
     def ingested(self) -> DataFrame:
@@ -106,15 +107,12 @@ class BonusStore:
         """Store the quarantine and the snapshots of an ingest and commit them for
         every slice of ``versions`` (feed, snapshot_date, delivery_id, delivered_at).
 
-        The stored quarantine then tells which members to keep out, so lines are
-        parsed once for the quarantine and once for the snapshots."""
+        Both read the ingest's staging table, so each line is parsed once."""
         files = ingest.feed_files
         members = ingest.current_members.select("file_id", "feed", "snapshot_date", "delivery_id")
         self.quarantine.write(ingest.rejects.join(checked_broadcast(members, bounded_by=files), "file_id"), versions, run_id)
-        rejected = self.quarantine.read_all().where(F.col("run") == run_id)
-        snapshots = replace(ingest, known_rejects=rejected).snapshots
         slices = versions.select("feed", "snapshot_date", "delivery_id")
-        self.snapshots.write(snapshots.join(checked_broadcast(slices, bounded_by=files), ["feed", "snapshot_date"]),
+        self.snapshots.write(ingest.snapshots.join(checked_broadcast(slices, bounded_by=files), ["feed", "snapshot_date"]),
                              versions, run_id, compression=compression)
 
     def result_history(self, base: DataFrame | None = None) -> DataFrame:
@@ -140,23 +138,22 @@ def new_store(spark: SparkSession, name: str = "store") -> BonusStore:
 
 # Ingest -----------------------------------------------------------------------
 
-def count_arrivals(tables: Tables, scope: DataFrame | None = None) -> DataFrame:
-    """Members and lines received so far of every delivery that no later one
-    supersedes, optionally only for the (feed, snapshot_date) pairs of ``scope``."""
-    files = tables.feed_files
-    current = delivery_business_date(files).where(~F.col("superseded")).select(
+def current_deliveries(tables: Tables, scope: DataFrame | None = None) -> DataFrame:
+    """Every delivery that no later one supersedes, with the number of its members,
+    optionally only for the (feed, snapshot_date) pairs of ``scope``."""
+    current = delivery_business_date(tables.feed_files).where(~F.col("superseded")).select(
         "delivery_id", feed_name(F.col("archive")).alias("feed"), "snapshot_date", "delivered_at")
     if scope is not None:
         current = current.join(checked_broadcast(scope.select("feed", "snapshot_date").distinct()),
                                ["feed", "snapshot_date"], "left_semi")
-    members = files.select("delivery_id", "file_id").join(checked_broadcast(current.select("delivery_id")), "delivery_id")
-    lines = tables.feed_lines.select("file_id").join(checked_broadcast(members), "file_id")
-    return (
-        current.join(members.groupBy("delivery_id").agg(F.count("*").alias("members")), "delivery_id")
-        .join(lines.groupBy("delivery_id").agg(F.count("*").alias("lines")), "delivery_id", "left")
-        .select("delivery_id", "feed", "snapshot_date", "delivered_at", "members",
-                F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))
-    )
+    return current.join(tables.feed_files.groupBy("delivery_id").agg(F.count("*").alias("members")), "delivery_id")
+
+
+def count_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The number of ``lines`` of each delivery's readable members."""
+    members = member_header_binding(files).where(F.col("is_data") & (F.size("missing") == 0)).select("delivery_id", "file_id")
+    return lines.select("file_id").join(checked_broadcast(members), "file_id").groupBy("delivery_id").agg(
+        F.count("*").alias("lines"))
 
 
 def run_ingest(tables: Tables, store: BonusStore, compression: str = "gzip", scope: DataFrame | None = None) -> int:
@@ -164,21 +161,32 @@ def run_ingest(tables: Tables, store: BonusStore, compression: str = "gzip", sco
     write its snapshot (gzip Parquet by feed and Berlin date) and quarantine, then
     commit.
 
-    What has arrived is counted before it is read, so members and lines that come
-    in meanwhile lead to another ingest of their delivery next time. A delivery is
-    committed even when it yields no rows, so a later delivery with nothing usable
-    still replaces (empties) its snapshot. Returns the number of deliveries
-    ingested. ``scope`` limits the ingest to some (feed, snapshot_date) pairs, e.g.
-    those a day's calculations read."""
-    run_id = new_run_id()
-    seen = ["delivery_id", "members", "lines"]
-    grown = count_arrivals(tables, scope).join(store.ingested().select(*seen), seen, "left_anti")
-    append_table(grown.withColumn("run", F.lit(run_id).cast("bigint")), store.arrivals_path)
-    pending = store.arrivals().where(F.col("run") == run_id)
+    The lines that were read are counted, so members and lines that come in
+    meanwhile lead to another ingest of their delivery next time. Only deliveries
+    that the store already has are counted beforehand, reading one column; new
+    ones are read once in all. A delivery is committed even when it yields no
+    rows, so a later delivery with nothing usable still replaces (empties) its
+    snapshot. Returns the number of deliveries ingested. ``scope`` limits the
+    ingest to some (feed, snapshot_date) pairs, e.g. those a day's calculations
+    read."""
+    run_id, files = new_run_id(), tables.feed_files
+    pending = current_deliveries(tables, scope)
+    if store.snapshots.commits() is not None:
+        known = files.join(checked_broadcast(store.ingested().select("delivery_id").distinct()), "delivery_id", "left_semi")
+        seen = ["delivery_id", "members", "lines"]
+        counted = pending.join(count_lines(tables.feed_lines, known), "delivery_id", "left").withColumn(
+            "lines", F.coalesce("lines", F.lit(0)))
+        pending = counted.join(store.ingested().select(*seen), seen, "left_anti").drop("lines")
+    pending = written_once(pending, "pending-deliveries")
     count = pending.count()
     if count:
-        files = tables.feed_files.join(checked_broadcast(pending.select("delivery_id")), "delivery_id", "left_semi")
-        store.write_ingest(Ingest(tables.with_table("feed_files", files)), pending, run_id, compression)
+        files = files.join(checked_broadcast(pending.select("delivery_id")), "delivery_id", "left_semi")
+        ingest = Ingest(tables.with_table("feed_files", files))
+        arrived = pending.join(count_lines(ingest.current_lines, files), "delivery_id", "left").select(
+            *pending.columns, F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+            F.lit(run_id).cast("bigint").alias("run"))
+        append_table(arrived, store.arrivals_path)
+        store.write_ingest(ingest, pending, run_id, compression)
     return count
 
 

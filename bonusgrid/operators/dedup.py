@@ -1,49 +1,34 @@
-"""Ordered deduplication and minimum-with-ties selection."""
+"""Ordered deduplication."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bonusgrid.operators.joins import join_null_safe
+from bonusgrid.session import written_once
 
-def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep the first row per key by ``order``; null keys compare equal.
 
-    Runs as an aggregation (``min_by`` over a struct of the other columns), so
-    Spark combines duplicates map-side before the shuffle: a key holding a
-    large share of the rows reaches its reducer as one partial row per map
-    task, not as all of its copies. The order must be total for a
-    deterministic result.
-    """
-    keys = list(keys)
-    others = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    ordering = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order_cols)])
-    kept = df.groupBy(*keys).agg(F.min_by(F.struct(*others), ordering).alias("__kept"))
-    return kept.select(*keys, *[F.col(f"__kept.{c}").alias(c) for c in others]).select(*df.columns)
-
-
-def keep_min_ties(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Rows whose ``value`` equals the minimum of their key group; ties are kept.
-
-    A window without ordering: one shuffle on the keys, no sort of values. Use
-    it where the group size has a natural bound (e.g. the ranks of one market
-    list); for open-ended groups use :func:`keep_min_ties_aggregated`.
-    """
-    w = Window.partitionBy(*keys)
-    return df.withColumn("__min", F.min(value).over(w)).where(F.col(value) == F.col("__min")).drop("__min")
+def unique_place(order: Column, row: Column) -> Column:
+    """One number that sorts rows by ``order`` (a long below 2**50), then ``row``, a unique long."""
+    return order.cast("decimal(19,0)") * F.lit(Decimal(2**63)) + row.cast("decimal(19,0)")
 
 
-def keep_min_ties_aggregated(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """As :func:`keep_min_ties`, as a partial aggregation and join back.
+def keep_first(rows: DataFrame, keys: Sequence[str], place: Column) -> DataFrame:
+    """The row with the smallest ``place`` per key; null keys compare equal.
 
-    The minimum per key is computed map-side first, so a hot key costs one
-    partial row per task; the join back is skew-split by adaptive execution.
+    ``rows`` are read twice and should come from a stored table; ``place`` has no
+    ties. First only keys and places are aggregated, a fixed-width minimum that
+    Spark combines by hashing before it shuffles. Of the keys, those that occur
+    more than once are then matched with the whole rows: where they are few, the
+    rows don't move at all, else both sides are shuffled and a hot key is split.
     """
-    from bonusgrid.operators.joins import checked_broadcast, join_null_safe
-
-    mins = df.groupBy(*keys).agg(F.min(value).alias("__min"))
-    joined = join_null_safe(df, checked_broadcast(mins), keys)
-    return joined.where(F.col(value) == F.col("__min")).drop("__min")
+    keys = list(keys)
+    placed = rows.withColumn("__place", place)
+    repeated = placed.groupBy(*keys).agg(F.min("__place").alias("__first"), F.count("*").alias("__rows")).where(
+        "__rows > 1").drop("__rows")
+    joined = join_null_safe(placed, written_once(repeated, "repeated-keys"), keys, "left")
+    return joined.where(F.col("__first").isNull() | (F.col("__place") == F.col("__first"))).select(*rows.columns)

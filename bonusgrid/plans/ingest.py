@@ -8,8 +8,9 @@ are kept out and quarantined. Rows are deduplicated on the market key
 (consumption, zip, city, rank), keeping the first by member name and line.
 
 Plan shape: member-level tables (files, deliveries, verdicts) are small and
-broadcast; the lines are scanned, parsed in the JVM and shuffled once, by the
-market key, in a map-side-combined aggregation.
+broadcast. The lines are scanned and parsed once, in the JVM, into a staging table
+of typed columns; verdicts, quarantine, statistics and snapshots read that. Only
+market keys are shuffled to find repeated ones, not the rows.
 """
 
 from __future__ import annotations
@@ -22,23 +23,15 @@ from pyspark.sql import functions as F
 
 from bonusgrid import schemas
 from bonusgrid.functions import feeds as FF
-from bonusgrid.operators.dedup import dedup_first
+from bonusgrid.operators.dedup import keep_first, unique_place
 from bonusgrid.operators.joins import checked_broadcast
-from bonusgrid.session import shared_dir
+from bonusgrid.session import written_once
 from bonusgrid.sources.feed import classified_lines, member_header_binding
 from bonusgrid.sources.tables import Tables
 
 MARKET_KEY = ["consumption", "zip", "city", "rank"]
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a result that several branches read, in the session's
-    checkpoint folder (shared storage on a cluster, so it survives executor
-    loss)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 SNAPSHOT_KEY = ["feed", "snapshot_date"]
 
 
@@ -68,15 +61,13 @@ def delivery_business_date(feed_files: DataFrame) -> DataFrame:
 
 @dataclass
 class Ingest:
-    """The ingest plan over one set of feed tables, built lazily step by step."""
+    """The ingest plan over one set of feed tables, built step by step; the first step
+    that needs lines parses them all into the staging table."""
 
     tables: Tables
     # Optional (feed, snapshot_date) pairs to ingest; members of other
     # snapshots are dropped before any line is read.
     scope: DataFrame | None = None
-    # Members already known to hold a malformed line (``file_id``), e.g. from a
-    # stored quarantine; found by reading the lines when None.
-    known_rejects: DataFrame | None = None
 
     @cached_property
     def feed_files(self) -> DataFrame:
@@ -106,25 +97,29 @@ class Ingest:
 
     @cached_property
     def current_lines(self) -> DataFrame:
-        """Typed lines of the readable current members (copies not removed)."""
+        """The staging table: typed lines of the readable current members, copies not
+        removed, numbered by ``row``. Only malformed lines keep their ``text``."""
         readable = self.current_members.where(F.size("missing") == 0).select(
             "file_id", F.lit(True).alias("is_data"), "positions", "missing", "header_width"
         )
-        return classified_lines(self.tables.feed_lines, readable)
+        lines = classified_lines(self.tables.feed_lines, readable)
+        return written_once(lines.withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text"))).withColumn(
+            "row", F.monotonically_increasing_id()), "staged-lines")
 
     @cached_property
     def rejected_by_lines(self) -> DataFrame:
         """Current members holding at least one malformed line (one row each)."""
-        if self.known_rejects is not None:
-            return self.known_rejects.select("file_id").distinct()
         return self.current_lines.where(F.col("reason").isNotNull()).select("file_id").distinct()
 
     @cached_property
     def accepted_members(self) -> DataFrame:
+        """Current members without malformed lines; ``member_no`` orders a snapshot's by name."""
+        by_name = Window.partitionBy(*SNAPSHOT_KEY).orderBy("member")
         members = self.current_members.where(F.size("missing") == 0)
         rejected = checked_broadcast(self.rejected_by_lines, bounded_by=self.feed_files)
         return members.join(rejected, "file_id", "left_anti").select(
-            "file_id", "member", "archive", "feed", "snapshot_date", "delivery_id"
+            "file_id", "member", "archive", "feed", "snapshot_date", "delivery_id",
+            F.dense_rank().over(by_name).cast("bigint").alias("member_no"),
         )
 
     @cached_property
@@ -161,9 +156,10 @@ class Ingest:
 
     def first_offers(self, *columns: str) -> DataFrame:
         """One row per snapshot and market key, the first by member, then line,
-        with only the ``columns`` asked for: no others are shuffled."""
-        rows = self.accepted_lines.select(*SNAPSHOT_KEY, *MARKET_KEY, *columns, "member", "line_no")
-        return dedup_first(rows, SNAPSHOT_KEY + MARKET_KEY, order=["member", "line_no"])
+        with only the ``columns`` asked for: no others are read."""
+        rows = self.accepted_lines.select(*SNAPSHOT_KEY, *MARKET_KEY, *columns, "member_no", "line_no", "row")
+        order = F.shiftleft("member_no", 32) + F.col("line_no")
+        return keep_first(rows, SNAPSHOT_KEY + MARKET_KEY, unique_place(order, F.col("row"))).drop("member_no", "row")
 
     @cached_property
     def available(self) -> DataFrame:
@@ -172,30 +168,26 @@ class Ingest:
 
     @cached_property
     def deduplicated(self) -> DataFrame:
-        """One row per snapshot and market key: the first by member, then line.
-
-        Both the rows and the per-snapshot date statistics read this result,
-        so it is checkpointed once to the shared checkpoint folder: the lines
-        are parsed twice (verdict pass, data pass) instead of four times.
-        """
+        """One row per snapshot and market key: the first by member, then line."""
         fields = [c for c in schemas.LINE_FIELD_COLUMNS if c not in ("line_no", *MARKET_KEY)]
-        return cut_lineage(self.first_offers("archive", *fields))
+        return self.first_offers("archive", *fields)
 
     @cached_property
     def date_stats(self) -> DataFrame:
-        """Per snapshot: distinct non-null raw dates and the smallest of them."""
-        return self.deduplicated.groupBy(*SNAPSHOT_KEY).agg(
-            F.count_distinct("date").alias("__n_dates"), F.min("date").alias("__only_date")
-        )
+        """The date of each snapshot whose rows name a single one, nulls aside."""
+        dates = self.deduplicated.where(F.col("date").isNotNull()).select(*SNAPSHOT_KEY, F.col("date").alias("__only_date")).distinct()
+        single = dates.groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("__dates")).where("__dates = 1").drop("__dates")
+        return dates.join(single, SNAPSHOT_KEY)
 
     @cached_property
     def normalized(self) -> DataFrame:
         """Deduplicated rows with ``raw_date`` kept and ``date`` normalised."""
-        joined = self.deduplicated.join(checked_broadcast(self.date_stats, bounded_by=self.feed_files), SNAPSHOT_KEY)
-        source = F.when(F.col("__n_dates") == 1, F.col("__only_date")).otherwise(F.col("date"))
+        only = checked_broadcast(self.date_stats, bounded_by=self.feed_files)
+        joined = self.deduplicated.join(only, SNAPSHOT_KEY, "left")
+        source = F.coalesce("__only_date", "date")
         return joined.withColumn("raw_date", F.col("date")).withColumn(
             "date", FF.normalize_export_date(source)
-        ).drop("__n_dates", "__only_date")
+        ).drop("__only_date")
 
     @cached_property
     def snapshots(self) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import uuid
 from typing import BinaryIO
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: AQE for runtime join and partition choices,
 # UTC as the session clock (business dates are derived explicitly).
@@ -72,6 +72,21 @@ def fresh_subdir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a folder of its own in the shared folder and read back.
+
+    Later steps read columns instead of computing them again, also after an
+    executor is lost, and Spark knows the table's size when it plans joins. The
+    files go when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = fresh_subdir(spark, name)
+    df.write.parquet(path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts])
 

@@ -1,7 +1,7 @@
 import random
 
 
-from bonusgrid.operators import asof_forward, close_bands, dedup_first
+from bonusgrid.operators import asof_forward, close_bands, keep_first, unique_place
 
 
 def brute_asof(left, right):
@@ -37,13 +37,15 @@ def test_asof_forward_without_keys(spark):
     assert sorted((r.lid, r.v) for r in got) == [(1, "a"), (2, "b"), (3, None)]
 
 
-def test_dedup_first_keeps_first_by_order_with_null_keys(spark):
-    df = spark.createDataFrame(
-        [(None, 1, "m2", 1, "x"), (None, 1, "m1", 9, "y"), ("z", 1, "m1", 2, "p"), ("z", 1, "m1", 1, "q")],
-        "k string, k2 int, member string, line int, v string")
-    got = dedup_first(df, ["k", "k2"], ["member", "line"]).collect()
-    assert sorted((r.k, r.v) for r in got if r.k) == [("z", "q")]
-    assert [r.v for r in got if r.k is None] == ["y"]
+def test_keep_first_by_order_with_null_keys_and_copies(spark):
+    rows = [(k, k2, order, row, f"v{row}") for row, (k, k2, order) in enumerate(
+        [(1, "a", 5), (1, "a", 2), (1, "a", 2), (None, "a", 9), (None, "a", 1), (2, None, 3), (3, "b", (1 << 49) + 1), (3, "b", 1 << 49)])]
+    df = spark.createDataFrame(rows, "k long, k2 string, order long, row long, v string")
+    got = keep_first(df, ["k", "k2"], unique_place(df.order, df.row))
+    first = {}
+    for r in sorted(rows, key=lambda r: r[2:4]):
+        first.setdefault(r[:2], r)
+    assert got.columns == df.columns and sorted(map(tuple, got.collect()), key=repr) == sorted(first.values(), key=repr)
 
 
 def test_close_bands_bridges_and_ties(spark):

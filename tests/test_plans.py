@@ -1,10 +1,13 @@
 """Plan checks: the calculation stays JVM-side and never pairs rows blindly."""
 
+import re
+
 from bonusgrid import commands
 from bonusgrid.jobs import new_store, run_ingest
 from bonusgrid.operators.joins import BROADCAST_LIMIT_BYTES, estimated_size
 from bonusgrid.plans import config as C
 from bonusgrid.plans.calculate import Calculation
+from bonusgrid.plans.ingest import Ingest
 from bonusgrid.plans.market import derived_market, run_scope
 from bonusgrid.sources.tables import load_tables
 
@@ -50,3 +53,12 @@ def test_offers_meet_places_once_for_all_calculations(spark, small):
     # More calculations can only add collections, never repeat an offer of one.
     collections = [r[0] for r in one.select("area_collection").distinct().collect()]
     assert len(same) > 1 and one.count() == all_of_feed.where(all_of_feed.area_collection.isin(collections)).count() > 0
+
+
+def test_snapshots_read_staged_lines_and_move_only_keys(spark, small):
+    ingest = Ingest(load_tables(spark, small))
+    for part in (ingest.snapshots, ingest.rejects, ingest.available):
+        plan = part._jdf.queryExecution().executedPlan().toString()
+        assert "staged-lines" in plan and "feed_lines" not in plan
+    assert "SortMergeJoin" not in ingest.deduplicated._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("SortAggregate.*consumption", ingest.snapshots._jdf.queryExecution().executedPlan().toString())
