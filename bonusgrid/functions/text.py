@@ -1,18 +1,15 @@
 """Text codecs of the feed and export formats, as column expressions.
 
 Feeds and exports are ``;``-separated, double-quoted, decimal-comma text in the
-Windows-1252 code page. Everything here runs inside the JVM except the double
-formatter, which needs a shortest round-trip representation that the JVM's
-``Double.toString`` does not guarantee on every Java version.
+Windows-1252 code page. Everything here runs inside the JVM.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 FIELD_SEPARATOR = ";"
 
@@ -47,27 +44,6 @@ def is_missing(token: Column) -> Column:
     return token.isNull() | token.isin(MISSING_TOKENS)
 
 
-def parse_whole(token: Column) -> Column:
-    """Whole number, or null for a missing token; a malformed value is null too."""
-    return F.when(~is_missing(token) & token.rlike(WHOLE_NUMBER), token.try_cast("bigint"))
-
-
-def parse_decimal_comma(token: Column) -> Column:
-    """Decimal number with ``,`` as decimal mark, or null."""
-    return F.when(~is_missing(token) & token.rlike(DECIMAL_COMMA_NUMBER),
-                  F.regexp_replace(token, ",", ".").try_cast("double"))
-
-
-def bad_whole(token: Column) -> Column:
-    """A whole-number cell that is missing or malformed."""
-    return is_missing(token) | ~token.rlike(WHOLE_NUMBER) | token.try_cast("bigint").isNull()
-
-
-def bad_decimal(token: Column) -> Column:
-    """A decimal cell that is neither missing nor a decimal-comma number."""
-    return ~is_missing(token) & ~token.rlike(DECIMAL_COMMA_NUMBER)
-
-
 def outside_cp1252(text: Column) -> Column:
     """True if the text holds a character Windows-1252 cannot encode."""
     return text.rlike(OUTSIDE_CP1252)
@@ -80,26 +56,55 @@ def csv_field(text: Column) -> Column:
     return F.coalesce(F.when(needs_quotes, quoted).otherwise(text), F.lit(""))
 
 
-def _shortest_decimal(values: pd.Series) -> pd.Series:
-    def fmt(v):
-        if v is None or (isinstance(v, float) and np.isnan(v)):
-            return None
-        text = np.format_float_positional(float(v), unique=True, trim="0")
-        return text.replace(".", ",")
+def _positional(digits: Column, point: Column) -> Column:
+    """``digits`` with a decimal comma after the first ``point`` of them; zeros fill up."""
+    size = F.length(digits)
+    whole = F.when(point > 0, F.rpad(F.substring(digits, F.lit(1), point), point, "0")).otherwise(F.lit("0"))
+    part = F.when(point < 0, F.concat(F.repeat(F.lit("0"), -point), digits)).otherwise(F.substring(digits, point + 1, size))
+    return F.concat(whole, F.lit(","), F.when(part == "", F.lit("0")).otherwise(part))
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
 
-    return values.map(fmt)
 
+def _fewest_digits(x: Column) -> Column:
+    """Any finite double from the digits of its text, or fewer if they read back to it.
+
+    Two texts of at most 15 digits never read as the same double, so only texts of
+    more digits, up to 18, can be too long, and only their roundings to 15 digits
+    or more can be the shortest.
+    """
+    def parsed(text: Column) -> Column:
+        number = F.split_part(text, F.lit("E"), F.lit(1))
+        exponent = F.coalesce(F.nullif(F.split_part(text, F.lit("E"), F.lit(2)), F.lit("")).cast("int"), F.lit(0))
+        digits = F.ltrim(F.replace(number, F.lit("."), F.lit("")), F.lit("0"))
+        # Leading zeros dropped move the decimal point to the left.
+        return F.struct(digits.alias("digits"), (F.instr(number, ".") + exponent + F.length(digits) - F.length(number)).alias("point"))
+
+    def rounded(n: Column, kept: int) -> Column:
+        short = (F.round(F.concat(F.lit("0."), n["digits"]).cast("decimal(38,30)"), kept)
+                 * F.lit(10**kept).cast("decimal(20,0)")).cast("decimal(20,0)").cast("string")
+        value = F.concat(short, F.lit("E"), (n["point"] - kept).cast("string")).cast("double")
+        fits = (F.length(n["digits"]) > kept) & (value == F.abs(x))
+        return F.when(fits, F.struct(short.alias("digits"), (n["point"] + F.length(short) - kept).alias("point")))
 
-@F.pandas_udf(StringType())
-def _decimal_comma_udf(values: pd.Series) -> pd.Series:
-    return _shortest_decimal(values)
+    shortest = _bound(_bound(F.abs(x).cast("string"), parsed), lambda n: F.coalesce(*[rounded(n, k) for k in (15, 16, 17)], n))
+    shown = _bound(shortest, lambda n: _positional(F.rtrim(n["digits"], F.lit("0")), n["point"]))
+    return F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), shown)
 
 
 def decimal_comma(x: Column) -> Column:
     """A double in the shortest form that reads back to it, with ``,`` as decimal
     mark and at least one decimal, never in exponent form (``60,0``, ``0,2531``).
+    NaN and infinities are null.
 
-    Arrow-batched; the JVM's ``Double.toString`` is not shortest on every Java
-    version (``2e23`` prints as ``1.9999999999999998E23`` on Java 17).
+    The JVM's own text of a double is not the shortest on every Java version
+    (``2e23`` prints as ``1.9999999999999998E23`` on Java 17), but it is if it has
+    at most 15 digits, as nearly all prices have.
     """
-    return _decimal_comma_udf(x)
+    text = x.cast("string")
+    plain = (F.length(text) <= 16) & ~text.contains("E")
+    finite = ~F.isnan(x) & (F.abs(x) != float("inf"))
+    return F.when(finite & plain, F.replace(text, F.lit("."), F.lit(","))).when(finite, _fewest_digits(x))

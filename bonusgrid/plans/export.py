@@ -158,12 +158,15 @@ def export_rows(history: DataFrame, tariffs: DataFrame, campaigns: DataFrame,
     )
 
 
+DOUBLE_COLUMNS = [n for n, kind in EXPORT_COLUMNS if kind == "double"]
+
+
 def _render(name: str, kind: str):
     c = F.col(f"`{name}`")
     if kind == "int":
         return F.coalesce(c.cast("string"), F.lit(""))
     if kind == "double":
-        return F.coalesce(T.decimal_comma(c), F.lit(""))
+        return F.coalesce(F.col("__numbers")[DOUBLE_COLUMNS.index(name)], F.lit(""))
     return T.csv_field(c)
 
 
@@ -178,7 +181,9 @@ def blocked_files(rows: DataFrame) -> DataFrame:
 def export_csv_lines(rows: DataFrame) -> DataFrame:
     """Header and data lines of every writable export file."""
     writable = rows.join(checked_broadcast(blocked_files(rows)), ["bonuscampaign_id", "file_name"], "left_anti")
-    data = writable.select(
+    # One expression formats all numbers of a row.
+    numbers = F.transform(F.array(*[F.col(f"`{n}`") for n in DOUBLE_COLUMNS]), T.decimal_comma)
+    data = writable.withColumn("__numbers", numbers).select(
         "bonuscampaign_id", "file_name", F.lit(False).alias("is_header"),
         F.concat_ws(";", *[_render(n, k) for n, k in EXPORT_COLUMNS]).alias("text"),
     )

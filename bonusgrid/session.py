@@ -107,6 +107,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def open_input(path: str) -> BinaryIO:
+    """A file to read from any position, on the file system that its path names."""
+    if is_local_path(path):
+        return open(local_fs_path(path), "rb")
+    from pyarrow.fs import FileSystem
+
+    filesystem, inner = FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)
+
+
 def open_output(root: str, relative: str) -> BinaryIO:
     """A stream to a new file below ``root``, on the file system that it names."""
     if is_local_path(root):

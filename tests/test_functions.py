@@ -1,5 +1,6 @@
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from bonusgrid.functions import feeds, rounding, text
@@ -63,6 +64,21 @@ def test_decimal_comma_is_shortest_and_positional(spark):
                    "0,30000000000000004", "-3,5", None]
 
 
+def test_decimal_comma_of_any_double(spark):
+    draw = np.random.default_rng(1)
+    bits = draw.integers(0, 1 << 63, 4000, np.int64).view(np.float64)
+    values = [*bits[np.isfinite(bits) & (np.abs(bits) > 1e-300)].tolist(), *np.round(draw.normal(0, 500, 2000), 4).tolist(),
+              *(draw.normal(0, 1, 2000) * 10.0 ** draw.integers(-9, 20, 2000)).tolist(), 0.0, 0.001, 9999999.999, 123456789012345680.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(text.decimal_comma(F.col("x"))).collect()]
+    for value, shown in zip(values, got):
+        # Of several texts with the fewest digits any may be chosen.
+        assert float(shown.replace(",", ".")) == value
+        assert len(shown) == len(np.format_float_positional(value, unique=True, trim="0"))
+    plan = df.select(text.decimal_comma(F.col("x")))._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
+
+
 def test_outside_cp1252(spark):
     # Made-up cell values for the test.
     cells = ["Öko €-Spar", "plain", "Grün\u0081", "Łódź", "emoji \U0001F600", "Ÿ‰"]

@@ -1,9 +1,11 @@
 """Exact round trips: archives and streams must give what the batch ingest gives."""
 
+import zipfile
 from pathlib import Path
 
 from bonusgrid import commands, jobs
 from bonusgrid.plans.ingest import Ingest
+from bonusgrid.sources import archives
 from bonusgrid.sources.tables import load_tables
 from tests.conftest import spark_rows
 
@@ -56,3 +58,18 @@ def test_export_lines_are_those_of_the_files(spark, small):
         for path in Path(folder).rglob("*.csv") for line in path.read_bytes().decode("cp1252").split("\n")[:-1]]
     assert written and sorted(written) == sorted(
         tuple(r) for r in export.lines.select("bonuscampaign_id", "file_name", "text").collect())
+
+
+def test_archive_members_are_streamed(spark, tmp_path):
+    # Made-up members: blank lines, a lone line feed inside a line, no end at the last line, an empty file, no data.
+    members = {"a.csv": "h;x\r\n1\n;2\r\n\r\n3;€", "b.csv": "", "old/c.csv": "h\r\n1\r\n", "liesmich.txt": "text"}
+    (tmp_path / "delivery_id=7").mkdir()
+    with zipfile.ZipFile(tmp_path / "delivery_id=7" / "Strom_Privat.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, content in members.items():
+            archive.writestr(name, content.encode("cp1252"))
+    lines = archives.read_archive_lines(spark, str(tmp_path))
+    assert sorted(map(tuple, lines.collect()), key=repr) == sorted([
+        (7, "Strom_Privat.zip", "a.csv", "h;x", None, None), (7, "Strom_Privat.zip", "a.csv", "h;x", 1, "1\n;2"),
+        (7, "Strom_Privat.zip", "a.csv", "h;x", 2, ""), (7, "Strom_Privat.zip", "a.csv", "h;x", 3, "3;€"),
+        (7, "Strom_Privat.zip", "b.csv", "", None, None)], key=repr)
+    assert "content#" not in lines._jdf.queryExecution().executedPlan().toString()
