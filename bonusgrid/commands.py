@@ -16,7 +16,7 @@ from bonusgrid.plans import config as C
 from bonusgrid.plans import export as X
 from bonusgrid.plans import ingest as I
 from bonusgrid.plans import market as M
-from bonusgrid.plans import insights
+from bonusgrid.plans import insights, places
 from bonusgrid.plans import quality as Q
 from bonusgrid.plans.calculate import DEFAULT_OWN_PROVIDER, Calculation
 from bonusgrid.plans.config import RUN_KEYS
@@ -111,6 +111,17 @@ def market_price_changes(spark: SparkSession, tables_dir: str, feed: str = "Stro
     return M.market_price_changes(offers, feed, _date(from_date), _date(to_date))
 
 
+def snapshot_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places and levels that each day's delivery lost, with the rejected file that holds them."""
+    return places.snapshot_losses(I.Ingest(load_tables(spark, tables_dir)))
+
+
+def place_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market places that are served under another spelling."""
+    t = load_tables(spark, tables_dir)
+    return places.place_repairs(I.Ingest(t).first_offers(), t)
+
+
 # Configuration lookups ------------------------------------------------------
 
 def area_lookup(spark: SparkSession, tables_dir: str, commodity: str = "Strom", as_of=DEFAULT_AS_OF) -> DataFrame:

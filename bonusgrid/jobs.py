@@ -23,7 +23,7 @@ from bonusgrid.functions.feeds import feed_name
 from bonusgrid.operators.joins import checked_broadcast
 from bonusgrid.plans import config as C
 from bonusgrid.plans import export as X
-from bonusgrid.plans import insights
+from bonusgrid.plans import insights, outcomes
 from bonusgrid.plans.calculate import DEFAULT_OWN_PROVIDER, RESULT_COLUMNS, Calculation, Market
 from bonusgrid.plans.config import RUN_KEYS
 from bonusgrid.plans.ingest import Ingest, delivery_business_date
@@ -298,19 +298,23 @@ def backfill_dates(tables: Tables) -> tuple[dt.date, dt.date]:
     return row["first"], row["last"]
 
 
+def _backfill_runs(tables: Tables, first=None, last=None) -> DataFrame:
+    """Every calculation on every date of a range (default: all dates with deliveries)."""
+    if first is None or last is None:
+        f, l_ = backfill_dates(tables)
+        first, last = first or f, last or l_
+    first, last = _date(first), _date(last)
+    return C.runs_for(tables, [first + dt.timedelta(days=i) for i in range((last - first).days + 1)])
+
+
 def calculate_backfill(spark: SparkSession, tables_dir: str, first=None, last=None,
                        own_provider: str = DEFAULT_OWN_PROVIDER) -> DataFrame:
     """Every calculation for every business date in a range, each date on its
     own (validity, snapshot choice and date_calculated use that date); one
     plan for all dates."""
     t = load_tables(spark, tables_dir)
-    if first is None or last is None:
-        f, l_ = backfill_dates(t)
-        first, last = first or f, last or l_
-    first, last = _date(first), _date(last)
-    dates = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     store = _ingested_store(spark, t, "backfill")
-    run_calculations(t, store, C.runs_for(t, dates), own_provider=own_provider)
+    run_calculations(t, store, _backfill_runs(t, first, last), own_provider=own_provider)
     return store.result_history()
 
 
@@ -379,6 +383,26 @@ def cap_scenarios(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, own
     return insights.cap_scenarios(calc.tables, calc.market, calc.runs, factors, own_provider)
 
 
+def bonus_payback(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                  own_provider: str = DEFAULT_OWN_PROVIDER) -> DataFrame:
+    """The years of margin that each bonus of a date takes to be earned back, beside the period its rule allows."""
+    return outcomes.bonus_payback(_calculation(spark, tables_dir, as_of, own_provider))
+
+
+def calculation_trace(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                      own_provider: str = DEFAULT_OWN_PROVIDER) -> DataFrame:
+    """Offers and places that each calculation of a date has left after each step."""
+    return outcomes.calculation_trace(_calculation(spark, tables_dir, as_of, own_provider))
+
+
+def bonus_shelf_life(spark: SparkSession, tables_dir: str, first=None, last=None,
+                     own_provider: str = DEFAULT_OWN_PROVIDER) -> DataFrame:
+    """How many bonuses of a range of dates held their market position, by days since their calculation."""
+    t = load_tables(spark, tables_dir)
+    market = _ingested_store(spark, t, "shelf-life").market()
+    return outcomes.bonus_shelf_life(Calculation(t, market, _backfill_runs(t, first, last), own_provider))
+
+
 def offer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The price history of all market offers, stored as a table partitioned by feed."""
     store = _ingested_store(spark, load_tables(spark, tables_dir), "history")
