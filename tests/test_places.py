@@ -3,6 +3,8 @@
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from bonusgrid import commands
 from bonusgrid.plans import places
 from bonusgrid.plans.ingest import Ingest
@@ -44,9 +46,10 @@ def test_repairs_match_python(spark, medium):
 
 def test_losses_match_python(spark, medium):
     t = load_tables(spark, medium)
-    # Made up for the test: a readable file of the last day ends early, so some losses have no rejected file.
-    short = max(Ingest(t).accepted_members.collect(), key=lambda r: (r.snapshot_date, r.file_id)).file_id
-    t = t.with_table("feed_lines", t.feed_lines.where(f"file_id <> {short} OR line_no < 8"))
+    # Made up for the test: readable files of the last day end early, so some losses have no rejected file.
+    members = Ingest(t).accepted_members.collect()
+    last = [r.file_id for r in members if r.snapshot_date == max(m.snapshot_date for m in members)]
+    t = t.with_table("feed_lines", t.feed_lines.where(~F.col("file_id").isin(last) | (F.col("line_no") < 8)))
     ingest = Ingest(t)
     levels = defaultdict(Counter)
     for r in ingest.snapshots.collect():
