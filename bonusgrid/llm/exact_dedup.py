@@ -20,7 +20,36 @@ FROM texts WINDOW same AS (PARTITION BY text)
 """
 
 
-def exact_duplicates(documents: DataFrame, salts: int = 64) -> DataFrame:
+def sorted_runs(documents: DataFrame) -> DataFrame:
+    """Every document with its run of equal texts in content order: ``keep_id``, the
+    run's smallest doc_id, its ``group_size``, the document's ``place`` in it, and
+    whether the text was ``spread`` over several runs.
+
+    Sampled splitters deal the texts into ranges, each range is sorted with
+    spilling, and the window compares whole neighbouring texts. Splitters are drawn
+    over a text's first characters and its hash, since whole texts in the sample
+    would swamp the driver. A text is one run, unless it fills more than a range:
+    then its key ends in one of as many parts as it would fill ranges. There are
+    fewer such texts than ranges, so they can be broadcast at any size of input.
+    """
+    ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = documents.select(
+        F.col("doc_id").alias("doc_id"),
+        F.regexp_replace(F.coalesce("text", F.lit("")), BLANK_RUN, " ").alias("text")).withColumns(
+        {"head": F.substring("text", 1, HEAD), "hash": F.xxhash64("text")})
+    fills = F.count("*") / F.lit(max(documents.count(), 1) / ranges)
+    large = texts.groupBy("hash").agg(F.ceil(fills).alias("parts")).where("parts > 1")
+    dealt = texts.join(F.broadcast(large), "hash", "left").withColumn(
+        "part", F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("parts")), F.lit(0)))
+    run = Window.partitionBy("head", "hash", "part", "text").orderBy(F.col("doc_id").asc_nulls_last())
+    whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return dealt.repartitionByRange("head", "hash", "part").select(
+        "doc_id", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"),
+        F.min("doc_id").over(whole).alias("keep_id"), F.count("*").over(whole).alias("group_size"),
+        F.row_number().over(run).alias("place"), F.col("parts").isNotNull().alias("spread"))
+
+
+def exact_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id`` (the smallest doc_id with an
     equal text), ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -28,28 +57,13 @@ def exact_duplicates(documents: DataFrame, salts: int = 64) -> DataFrame:
     one space; null counts as empty. ``kept`` marks exactly one row per text,
     also where rows repeat a doc_id or have none (those sort last).
 
-    Sampled splitters deal the normalised texts into ranges, each range is
-    sorted with spilling, and equal texts then lie next to each other, where the
-    window compares whole neighbouring texts. Splitters are drawn over a text's
-    first characters and its hash, since whole texts in the sample would swamp
-    the driver. A third of all rows may hold one text: a salt ends the key, so
-    that its copies form up to ``salts`` runs in different tasks. Only the first row of a run, with the
-    run's size, goes on to meet the text's other runs by SHA-256.
+    Copies are found as neighbours by :func:`sorted_runs`. Only the few texts that
+    fill several ranges have runs to merge, one row for each.
     """
-    texts = documents.select(
-        F.col("doc_id").alias("doc_id"),
-        F.regexp_replace(F.coalesce("text", F.lit("")), BLANK_RUN, " ").alias("text"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt")).withColumns(
-        {"head": F.substring("text", 1, HEAD), "hash": F.xxhash64("text")})
-    run = Window.partitionBy("head", "hash", "salt", "text")
-    rows = stored(
-        texts.repartitionByRange("head", "hash", "salt").select(
-            "doc_id", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"),
-            F.row_number().over(run.orderBy(F.col("doc_id").asc_nulls_last())).alias("place"),
-            F.count("*").over(run).alias("run_size")),
-        "runs")
-    groups = rows.where("place = 1").groupBy("text_sha256").agg(
-        F.min("doc_id").alias("keep_id"), F.sum("run_size").alias("group_size"))
-    return rows.join(groups, "text_sha256").select(
-        "doc_id", "keep_id", "group_size",
-        ((F.col("place") == 1) & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256")
+    rows = stored(sorted_runs(documents), "runs")
+    merged = rows.where("spread AND place = 1").groupBy("text_sha256").agg(
+        F.min("keep_id").alias("first_id"), F.sum("group_size").alias("copies"))
+    keep_id = F.coalesce("first_id", "keep_id")
+    return rows.join(F.broadcast(merged), "text_sha256", "left").select(
+        "doc_id", keep_id.alias("keep_id"), F.coalesce("copies", "group_size").alias("group_size"),
+        ((F.col("place") == 1) & F.col("doc_id").eqNullSafe(keep_id)).alias("kept"), "text_sha256")

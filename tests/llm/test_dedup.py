@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import duckdb
 
-from bonusgrid.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates
+from bonusgrid.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates, sorted_runs
 from bonusgrid.llm.line_dedup import deduplicate_lines
 
 
@@ -37,6 +37,20 @@ def test_exact_duplicates_match_sql(spark, small):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_copies_are_neighbours_and_large_groups_are_spread(documents):
+    # Made-up texts: a third of all rows hold one text, forty more have a copy each.
+    rows = [(i, "a text that fills ranges" if i % 3 == 0 else f"text {i % 40}") for i in range(300, 0, -1)]
+    rows += [(1000 + i, f"pair {i % 200}") for i in range(400)]
+    runs = sorted_runs(documents(rows)).where("place = 1").collect()
+    large = [r for r in runs if r.spread]
+    assert len({r.text_sha256 for r in runs if not r.spread}) == len(runs) - len(large)
+    assert {r.text_sha256 for r in large} <= {digest("a text that fills ranges")}
+    hot = documents([(i, "one text") for i in range(500)] + [(500 + i, f"other {i}") for i in range(500)])
+    assert sum(r.spread for r in sorted_runs(hot).where("place = 1").collect()) == 2
+    found = exact_duplicates(hot).where("group_size > 1").collect()
+    assert {(r.keep_id, r.group_size) for r in found} == {(0, 500)} and [r.doc_id for r in found if r.kept] == [0]
+
+
 def drop_lines(rows, min_length, min_documents):
     """The same by plain loops."""
     key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\f\r"))
@@ -65,5 +79,12 @@ def test_repeated_lines(documents, odd_rows):
 
 
 def test_native_plans(documents, odd_rows):
-    plan = deduplicate_lines(documents(odd_rows))._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
+    for df in (deduplicate_lines(documents(odd_rows)), sorted_runs(documents(odd_rows)), exact_duplicates(documents(odd_rows))):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
+
+
+def test_texts_move_once_by_range(documents, odd_rows):
+    plan = sorted_runs(documents(odd_rows))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and len(re.findall("(?<!Broadcast)Exchange (?!hashpartitioning.hash)", plan)) == 1
+    assert re.search(r"Window.*\n.*Sort.*\n.*Project.*\n.*Exchange rangepartitioning", plan)
