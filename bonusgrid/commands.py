@@ -78,34 +78,52 @@ def feed_delivery_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Market monitoring ----------------------------------------------------------
 
-def competitor_best_offer(spark: SparkSession, tables_dir: str, own_provider: str = DEFAULT_OWN_PROVIDER) -> DataFrame:
-    return M.competitor_best_offer(
-        I.Ingest(load_tables(spark, tables_dir)).first_offers("provider", "tariffName", "priceSumNet"), own_provider)
+def _offers(spark: SparkSession, tables_dir: str, store: str | None, *columns: str) -> DataFrame:
+    """The offers of every snapshot: stored ones if ``store`` names the folder of a
+    store, which reads no feed line, else ingested from the feed tables."""
+    if store is None:
+        return I.Ingest(load_tables(spark, tables_dir)).first_offers(*columns)
+    return _stored_market(spark, store).snapshots.select(*I.SNAPSHOT_KEY, *I.MARKET_KEY, *columns)
 
 
-def provider_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.provider_positions(I.Ingest(load_tables(spark, tables_dir)).first_offers("provider"))
+def _stored_market(spark: SparkSession, store: str) -> M.Market:
+    from bonusgrid.jobs import BonusStore
 
+    return BonusStore(spark, store).market()
 
-def market_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.market_price_quantiles(I.Ingest(load_tables(spark, tables_dir)).first_offers("priceSumNet"))
 
+def competitor_best_offer(spark: SparkSession, tables_dir: str, own_provider: str = DEFAULT_OWN_PROVIDER,
+                          store: str | None = None) -> DataFrame:
+    return M.competitor_best_offer(_offers(spark, tables_dir, store, "provider", "tariffName", "priceSumNet"), own_provider)
 
-def distinct_places_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.distinct_places_approx(I.Ingest(load_tables(spark, tables_dir)).first_offers("provider"))
+
+def provider_positions(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    return M.provider_positions(_offers(spark, tables_dir, store, "provider"))
+
+
+def market_price_quantiles(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    return M.market_price_quantiles(_offers(spark, tables_dir, store, "priceSumNet"))
+
+
+def distinct_places_approx(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    return M.distinct_places_approx(_offers(spark, tables_dir, store, "provider"))
 
 
 def market_price_changes(spark: SparkSession, tables_dir: str, feed: str = "Strom_Privat",
-                         from_date=None, to_date=None) -> DataFrame:
+                         from_date=None, to_date=None, store: str | None = None) -> DataFrame:
     """Best-price moves of a feed between two snapshot dates (default: its
-    first and last); the two dates are read from the feed's delivery log."""
-    t = load_tables(spark, tables_dir)
-    scope = M.delivered_dates(t).where(F.col("feed") == feed)
-    if from_date is not None and to_date is not None:
-        scope = scope.where(F.col("snapshot_date").isin(_date(from_date), _date(to_date)))
-    offers = written_once(I.Ingest(t, scope).first_offers("priceSumNet"), "offers")
+    first and last); without a store, only that feed's deliveries are ingested."""
+    if store is not None:
+        market = _stored_market(spark, store)
+        offers, available = market.snapshots, market.available
+    else:
+        t = load_tables(spark, tables_dir)
+        scope = M.delivered_dates(t).where(F.col("feed") == feed)
+        if from_date is not None and to_date is not None:
+            scope = scope.where(F.col("snapshot_date").isin(_date(from_date), _date(to_date)))
+        offers = available = written_once(I.Ingest(t, scope).first_offers("priceSumNet"), "offers")
     if from_date is None or to_date is None:
-        dates = M.snapshot_dates(offers, feed).collect()[0]
+        dates = M.snapshot_dates(available, feed).collect()[0]
         from_date = from_date or dates["first"]
         to_date = to_date or dates["last"]
     return M.market_price_changes(offers, feed, _date(from_date), _date(to_date))
@@ -116,10 +134,9 @@ def snapshot_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.snapshot_losses(I.Ingest(load_tables(spark, tables_dir)))
 
 
-def place_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def place_repairs(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Market places that are served under another spelling."""
-    t = load_tables(spark, tables_dir)
-    return places.place_repairs(I.Ingest(t).first_offers(), t)
+    return places.place_repairs(_offers(spark, tables_dir, store), load_tables(spark, tables_dir))
 
 
 # Configuration lookups ------------------------------------------------------
@@ -157,10 +174,13 @@ def internal_cost_pick(spark: SparkSession, tables_dir: str, bonuscalculation1_i
     return _drop_runs(picked)
 
 
-def snapshot_select(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def snapshot_select(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """The snapshot that each feed's calculations read on a date. A store's commit log
+    lists its snapshots; without one, the feed lines tell which deliveries give one."""
     t = load_tables(spark, tables_dir)
     runs = C.runs_for(t, [_date(as_of)])
-    return C.snapshot_choice(I.Ingest(t, M.run_scope(runs)).available, runs).select("feed", "snapshot_date")
+    available = I.Ingest(t, M.run_scope(runs)).available if store is None else _stored_market(spark, store).available
+    return C.snapshot_choice(available, runs).select("feed", "snapshot_date")
 
 
 # Calculation steps ----------------------------------------------------------

@@ -2,10 +2,14 @@
 
 import math
 
+import pytest
+
 from bonusgrid import commands
+from bonusgrid.jobs import new_store, run_ingest
 from bonusgrid.plans import market as M
 from bonusgrid.plans.ingest import Ingest
 from bonusgrid.sources.tables import load_tables
+from tests.conftest import spark_rows
 
 def snapshot_rows(spark, folder):
     return [r.asDict() for r in Ingest(load_tables(spark, folder)).snapshots.collect()]
@@ -74,3 +78,19 @@ def test_provider_positions_match_python(spark, medium):
     got = {(g.feed, g.snapshot_date, g.provider): (g.positions, g.firsts, g.places)
            for g in commands.provider_positions(spark, medium).collect()}
     assert got == {k: (v[0], v[1], len(v[2])) for k, v in exact.items()}
+
+
+@pytest.fixture(scope="module")
+def store(spark, small):
+    kept = new_store(spark)
+    run_ingest(load_tables(spark, small), kept)
+    return kept.root
+
+@pytest.mark.parametrize("command", [
+    commands.competitor_best_offer, commands.provider_positions, commands.market_price_quantiles,
+    commands.distinct_places_approx, commands.market_price_changes, commands.place_repairs, commands.snapshot_select])
+def test_stored_snapshots_give_the_same_without_feed_lines(spark, small, store, command):
+    stored = command(spark, small, store=store)
+    assert not [path for path in stored.inputFiles() if "feed_lines" in path or "staged" in path]
+    rows = spark_rows(stored)
+    assert rows and rows == spark_rows(command(spark, small))
