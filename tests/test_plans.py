@@ -1,12 +1,14 @@
 """Plan checks: the calculation stays JVM-side and never pairs rows blindly."""
 
+import datetime as dt
 import re
 
-from bonusgrid import commands
+from bonusgrid import commands, schemas
 from bonusgrid.jobs import new_store, run_ingest
 from bonusgrid.operators.joins import BROADCAST_LIMIT_BYTES, estimated_size
+from bonusgrid.plans import calculate
 from bonusgrid.plans import config as C
-from bonusgrid.plans.calculate import Calculation
+from bonusgrid.plans.calculate import Calculation, Market
 from bonusgrid.plans.ingest import Ingest
 from bonusgrid.plans.market import derived_market, run_scope
 from bonusgrid.sources.tables import load_tables
@@ -55,6 +57,22 @@ def test_offers_meet_places_once_for_all_calculations(spark, small):
     assert len(same) > 1 and one.count() == all_of_feed.where(all_of_feed.area_collection.isin(collections)).count() > 0
 
 
+def test_places_sent_to_offers_are_not_repeated_for_each_date(spark, small, monkeypatch):
+    t, sent = load_tables(spark, small), []
+    monkeypatch.setattr(calculate, "checked_broadcast", lambda df, **_: sent.append(df) or df)
+    first = dt.date(2026, 11, 3)
+
+    def places(days: int) -> list[int]:
+        sent.clear()
+        dates = [first + dt.timedelta(days=i) for i in range(days)]
+        runs = C.runs_for(t, dates)
+        available = runs.selectExpr("feed", "as_of AS snapshot_date").distinct()
+        assert Calculation(t, Market(spark.createDataFrame([], schemas.SNAPSHOT), available), runs).served_offers.columns
+        return [df.count() for df in sent if "zip" in df.columns]
+
+    assert places(1) == places(5) != []
+
+
 def test_snapshots_read_staged_lines_and_move_only_keys(spark, small):
     ingest = Ingest(load_tables(spark, small))
     for part in (ingest.snapshots, ingest.rejects, ingest.available):
