@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from bonusgrid.sources.feed import split_line
+from bonusgrid.sources.feed import DECIMAL_FIELDS, WHOLE_FIELDS, classified_lines, split_line
 from bonusgrid.sources.tables import load_tables
 from bonusgrid.plans.ingest import Ingest
 
@@ -91,6 +91,17 @@ def test_line_fields_match_python_parse(spark, small):
         assert (r.zip, r.city, r.provider, r.tariffName, r.date) == (zip_, city, provider, tariff, date)
 
 
+def test_each_number_is_matched_once(spark, small):
+    setting = "spark.sql.debug.maxToStringFields"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, 1000)
+    ingest = Ingest(load_tables(spark, small))
+    lines = classified_lines(ingest.tables.feed_lines, ingest.binding)
+    plan = lines.where("reason IS NULL")._jdf.queryExecution().optimizedPlan().toString()
+    spark.conf.set(setting, usual)
+    assert plan.count("RLIKE") == len(WHOLE_FIELDS + DECIMAL_FIELDS)
+
+
 def test_snapshot_keys_unique_and_rejects_excluded(spark, small):
     ing = Ingest(load_tables(spark, small))
     snaps = ing.snapshots
