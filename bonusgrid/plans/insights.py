@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bonusgrid.operators.joins import DATES, checked_broadcast, join_null_safe
+from bonusgrid.operators.joins import checked_broadcast, join_null_safe
 from bonusgrid.plans import config as C
 from bonusgrid.plans.calculate import BAND_COLUMNS, DEFAULT_OWN_PROVIDER, Calculation, Market
 from bonusgrid.plans.config import RUN_KEYS
@@ -40,8 +40,9 @@ def cap_scenarios(tables: Tables, market: Market, runs: DataFrame, factors: Sequ
     """Bands, places and bonuses of every successful run if all bonus caps were
     multiplied by each of ``factors``. Nothing is stored or billed.
 
-    Each factor makes a further calculation of every run, with rules of its own,
-    so that one plan reads the market once for all of them.
+    Caps play no part until offers have met their tariffs, rules and costs, so that
+    is done once. Then each factor makes a further calculation of every run, with
+    caps of its own.
     """
     n = len(factors)
     choices = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(f)).alias("factor")) for i, f in enumerate(factors)])
@@ -53,15 +54,13 @@ def cap_scenarios(tables: Tables, market: Market, runs: DataFrame, factors: Sequ
             "factor": F.col("choice.factor"),
         }).drop("choice")
 
-    rules = scenarios(tables.market_rules).withColumns({c: F.col(c) * F.col("factor") for c in CAPS}).drop(
+    calc = Calculation(tables, market, runs, own_provider)
+    calc.own_price = scenarios(calc.own_price).withColumns({c: F.col(c) * F.col("factor") for c in CAPS}).drop(
         "factor", "original")
-    all_runs = scenarios(runs)
-    calc = Calculation(tables.with_table("market_rules", rules), market,
-                       all_runs.withMetadata("as_of", {DATES: n * runs.schema["as_of"].metadata.get(DATES, 1)}), own_provider)
     found = calc.bands.groupBy(*RUN_KEYS).agg(
         F.count("*").alias("bands"), F.count_distinct(F.struct("zip", "city")).alias("places"),
         F.avg(F.col("nc") + F.col("ib")).alias("mean_bonus"), F.max(F.col("nc") + F.col("ib")).alias("max_bonus"))
-    return calc.good_runs.join(found, RUN_KEYS, "left").select(
+    return scenarios(calc.good_runs).join(found, RUN_KEYS, "left").select(
         "factor", F.col("original").alias("bonuscalculation1_id"), F.coalesce("bands", F.lit(0)).alias("bands"),
         F.coalesce("places", F.lit(0)).alias("places"), "mean_bonus", "max_bonus")
 

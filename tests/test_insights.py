@@ -85,6 +85,13 @@ def test_scenarios_equal_calculations_with_other_caps(calc):
             assert mean == (pytest.approx(sum(sums) / len(sums)) if sums else None)
 
 
+def test_scenarios_price_offers_once(calc, monkeypatch):
+    priced = []
+    monkeypatch.setattr(insights, "Calculation", lambda *args: priced.append(args[2]) or Calculation(*args))
+    insights.cap_scenarios(calc.tables, calc.market, calc.runs, [0.5, 1.0, 1.5])
+    assert [runs.count() for runs in priced] == [calc.runs.count()]
+
+
 def test_price_periods(spark):
     day = lambda d: dt.date(2026, 11, d)
     # Made-up offers of one place: A's price returns after a change, B is missing on the third.
