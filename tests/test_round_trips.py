@@ -73,3 +73,15 @@ def test_archive_members_are_streamed(spark, tmp_path):
         (7, "Strom_Privat.zip", "a.csv", "h;x", 2, ""), (7, "Strom_Privat.zip", "a.csv", "h;x", 3, "3;€"),
         (7, "Strom_Privat.zip", "b.csv", "", None, None)], key=repr)
     assert "content#" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
+def test_headers_are_read_without_the_lines(spark, tmp_path, monkeypatch):
+    def unread(batches):
+        raise AssertionError("lines were read")
+
+    (tmp_path / "delivery_id=7").mkdir()
+    with zipfile.ZipFile(tmp_path / "delivery_id=7" / "Gas_Privat.zip", "w") as archive:
+        archive.writestr("a.csv", "h;x\r\n1;2\r\n")
+    monkeypatch.setattr(archives, "_read_members", unread)
+    headers = archives.read_archive_lines(spark, str(tmp_path)).where("line_no IS NULL").select("member", "header")
+    assert [tuple(r) for r in headers.collect()] == [("a.csv", "h;x")]
