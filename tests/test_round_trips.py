@@ -4,9 +4,11 @@ import zipfile
 from pathlib import Path
 
 from bonusgrid import commands, jobs
+from bonusgrid.plans import ingest
 from bonusgrid.plans.ingest import Ingest
 from bonusgrid.sources import archives
 from bonusgrid.sources.tables import load_tables
+from bonusgrid.streaming.ingest_stream import run_ingest_stream
 from tests.conftest import spark_rows
 
 
@@ -22,6 +24,14 @@ def test_stream_ingest_equals_batch_ingest(spark, small):
     assert spark_rows(got.select(*expected.columns)) == spark_rows(expected)
 
 
+def test_stream_parses_each_line_once(spark, small, monkeypatch):
+    parsed, parse = [], ingest.classified_lines
+    monkeypatch.setattr(ingest, "classified_lines", lambda lines, members: parsed.append(lines.count()) or parse(lines, members))
+    tables = load_tables(spark, small)
+    run_ingest_stream(tables, jobs.new_store(spark), files_per_batch=3)
+    assert len(parsed) == 2 and sum(parsed) == tables.feed_lines.count()
+
+
 def test_incremental_ingest_equals_batch_ingest(spark, small):
     stored = jobs.ingest_incremental(spark, small)
     counts = Ingest(load_tables(spark, small)).snapshot_rows()
