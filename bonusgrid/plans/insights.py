@@ -117,16 +117,19 @@ def offer_history(market: Market) -> DataFrame:
     """
     order = Window.partitionBy("feed").orderBy("snapshot_date")
     numbered = market.available.distinct().withColumn("number", F.row_number().over(order))
-    daily = market.snapshots.groupBy(*OFFER, "snapshot_date").agg(F.min("priceSumNet").alias("price")).join(
+    # One exchange and one sort for all that follows.
+    daily = market.snapshots.select(*OFFER, "snapshot_date", "priceSumNet").repartition(*OFFER).groupBy(
+        *OFFER, "snapshot_date").agg(F.min("priceSumNet").alias("price")).join(
         checked_broadcast(numbered), ["feed", "snapshot_date"])
     days = Window.partitionBy(*OFFER).orderBy("snapshot_date")
-    goes_on = (F.lag("number").over(days) == F.col("number") - 1) & F.lag("price").over(days).eqNullSafe(F.col("price"))
-    periods = daily.withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn(
-        "period", F.sum("starts").over(days)).groupBy(*OFFER, "period").agg(
+    before = F.lag("price").over(days)
+    goes_on = (F.lag("number").over(days) == F.col("number") - 1) & before.eqNullSafe(F.col("price"))
+    started = daily.withColumns({"starts": F.when(goes_on, 0).otherwise(1), "before": before})
+    # Only a period's first snapshot follows one of the period before.
+    return started.withColumn("period", F.sum("starts").over(days)).groupBy(*OFFER, "period").agg(
         F.min("snapshot_date").alias("valid_from"), F.max("snapshot_date").alias("valid_until"),
-        F.count("*").alias("snapshots"), F.first("price").alias("price"))
-    previous = F.lag("price").over(Window.partitionBy(*OFFER).orderBy("period"))
-    return periods.withColumn("previous_price", previous).drop("period")
+        F.count("*").alias("snapshots"), F.first("price").alias("price"),
+        F.max(F.when(F.col("starts") == 1, F.col("before"))).alias("previous_price")).drop("period")
 
 
 def export_release_check(latest: DataFrame, tables: Tables, as_of) -> DataFrame:

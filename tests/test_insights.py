@@ -1,6 +1,7 @@
 """Insights against plain Python over the same snapshots, prices and results."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 import pytest
@@ -106,3 +107,9 @@ def test_price_periods(spark):
     assert spark_rows(got) == rows_of([
         ("A", day(1), day(2), 2, 10.0, None), ("A", day(3), day(3), 1, 11.0, 10.0), ("A", day(5), day(5), 1, 10.0, 11.0),
         ("B", day(1), day(2), 2, None, None), ("B", day(5), day(5), 1, None, None), (None, day(5), day(5), 1, 7.0, None)])
+
+
+def test_price_history_moves_and_sorts_offers_once(calc):
+    plan = insights.offer_history(calc.market)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(feed#\d+, provider#", plan)) == 1
+    assert len(re.findall(r"Sort \[feed#\d+ ASC NULLS FIRST, provider#", plan)) == 1
