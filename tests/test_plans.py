@@ -12,6 +12,7 @@ from bonusgrid.plans.calculate import Calculation, Market
 from bonusgrid.plans.ingest import Ingest
 from bonusgrid.plans.market import derived_market, run_scope
 from bonusgrid.sources.tables import load_tables
+from tests.conftest import spark_rows
 
 
 def test_calculation_plan_has_no_pairwise_join_or_python(spark, small):
@@ -80,3 +81,14 @@ def test_snapshots_read_staged_lines_and_move_only_keys(spark, small):
         assert "staged-lines" in plan and "feed_lines" not in plan
     assert "SortMergeJoin" not in ingest.deduplicated._jdf.queryExecution().executedPlan().toString()
     assert not re.search("SortAggregate.*consumption", ingest.snapshots._jdf.queryExecution().executedPlan().toString())
+
+
+def test_written_lookups_keep_results_and_are_not_derived_again(spark, small):
+    t = load_tables(spark, small)
+    runs = C.runs_for(t, [commands.DEFAULT_AS_OF])
+    market = derived_market(t, run_scope(runs))
+    derived, written = Calculation(t, market, runs), Calculation(t, market, runs)
+    written.write_lookups()
+    read = " ".join(written.good_runs.inputFiles() + written.rules.inputFiles())
+    assert read and "calculations.parquet" not in read and "cost_internal.parquet" not in read
+    assert spark_rows(written.results) == spark_rows(derived.results) != []
