@@ -5,9 +5,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from bonusgrid import schemas
+from bonusgrid.commands import DEFAULT_AS_OF
 from bonusgrid.jobs import BonusStore, run_calculations, run_ingest
 from bonusgrid.plans import config as C
 from bonusgrid.session import fresh_subdir
+from bonusgrid.sources.tables import load_tables
 from tests.test_calculation import AS_OF, example_tables
 
 
@@ -37,3 +39,13 @@ def test_failures_billing_and_rerun(spark):
     run_calculations(t, store, runs, own_provider="OWN")
     assert store.result_history().where("bonuscalculation1_id = 1").count() == 3
     assert store.billing().where(F.col("billing_name") == "bonuscalculation 1").count() == 2
+
+
+def test_results_start_from_configuration_looked_up_once(spark, small):
+    """Configuration that every step looked up anew filled the driver with copies."""
+    tables, store = load_tables(spark, small), BonusStore(spark, fresh_subdir(spark, "store"))
+    run_ingest(tables, store)
+    read = " ".join(run_calculations(tables, store, C.runs_for(tables, [DEFAULT_AS_OF])).results.inputFiles())
+    assert "/tariffs.parquet" in read
+    for looked_up in ("calculations", "market_rules", "cost_internal", "cost_provision"):
+        assert f"/{looked_up}.parquet" not in read, looked_up
